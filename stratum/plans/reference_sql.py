@@ -1,0 +1,43 @@
+"""SQL statements (DuckDB dialect) of what the registered queries return, used to test them.
+
+Each ``sql/<query>.sql`` file reads the landed tables as views named ``raw_quotes``,
+``prior_prices`` and ``market_payloads``.  A line ``-- uses: cleaned_quotes`` or
+``-- uses: star_tables`` prepends the shared table definitions as common table expressions.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+FRAGMENTS = {"cleaned_quotes": ["cleaned_quotes"], "star_tables": ["cleaned_quotes", "star_tables"]}
+
+
+def _body(name: str) -> str:
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
+
+
+def statement(query: str) -> str:
+    """The full SQL statement for one query."""
+    text = (SQL_DIR / f"{query}.sql").read_text()
+    needs: list[str] = []
+    for line in text.splitlines():
+        if line.startswith("-- uses:"):
+            for frag in line.split(":", 1)[1].split(","):
+                for part in FRAGMENTS[frag.strip()]:
+                    if part not in needs:
+                        needs.append(part)
+    body = _body(query)
+    if not needs:
+        return body
+    ctes = ",\n".join(_body(n) for n in needs)
+    if body.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
+
+
+def statements() -> dict[str, str]:
+    """Every query that has a SQL statement, by query name."""
+    skip = {"cleaned_quotes", "star_tables"}
+    return {p.stem: statement(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in skip}
