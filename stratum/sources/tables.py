@@ -67,9 +67,12 @@ class WriteResult:
     metrics: dict = field(default_factory=dict)
 
 
-def _observed_write(df: DataFrame, name: str, write) -> tuple[int, dict]:
+def _observed_write(df: DataFrame, name: str, write, observe: bool = True) -> tuple[int, dict]:
     from pyspark.sql import Observation
 
+    if not observe or df.isStreaming:
+        write(df)
+        return -1, {}
     obs = Observation(name)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     write(observed)
@@ -113,9 +116,12 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> Writ
 
 
 def overwrite_partitions(
-    df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = DEFAULT_FORMAT
+    df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = DEFAULT_FORMAT, observe: bool = True
 ) -> WriteResult:
-    """Rewrites only the partitions present in ``df``; every other partition keeps its files."""
+    """Rewrites only the partitions present in ``df``; every other partition keeps its files.
+
+    ``observe=False`` skips the row count (rows_written is then -1), as inside a micro-batch.
+    """
 
     def write(d: DataFrame) -> None:
         (
@@ -127,5 +133,5 @@ def overwrite_partitions(
             .save(path)
         )
 
-    rows, metrics = _observed_write(df, "repair", write)
+    rows, metrics = _observed_write(df, "repair", write, observe)
     return WriteResult(path, rows, metrics)
