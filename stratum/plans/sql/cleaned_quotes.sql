@@ -1,6 +1,6 @@
 -- The cleaned quote table computed from raw_quotes in plain SQL (DuckDB dialect).
 -- One row per (id, ingestion_date): latest ingestion_ts, then latest parsed last_updated, then the
--- remaining columns; fills, upper-cased ticker, derived ratios, dominance and tier.
+-- remaining columns in table order (NULL lowest); fills, upper-cased ticker, derived ratios, dominance and tier.
 cleaned_quotes AS (
   SELECT
     id, upper(symbol) AS symbol, name, current_price, market_cap, market_cap_rank, total_volume,
@@ -21,8 +21,24 @@ cleaned_quotes AS (
   FROM (
     SELECT *, row_number() OVER (
       PARTITION BY id, ingestion_date
-      ORDER BY ingestion_ts DESC, lu DESC NULLS LAST, symbol DESC NULLS LAST, name DESC NULLS LAST,
-        current_price DESC NULLS LAST, market_cap DESC NULLS LAST) AS rn
+      ORDER BY ingestion_ts DESC, lu DESC NULLS LAST,
+        symbol DESC NULLS LAST,
+        name DESC NULLS LAST,
+        current_price DESC NULLS LAST,
+        market_cap DESC NULLS LAST,
+        market_cap_rank DESC NULLS LAST,
+        total_volume DESC NULLS LAST,
+        high_24h DESC NULLS LAST,
+        low_24h DESC NULLS LAST,
+        price_change_24h DESC NULLS LAST,
+        price_change_percentage_24h DESC NULLS LAST,
+        price_change_percentage_7d_in_currency DESC NULLS LAST,
+        price_change_percentage_30d_in_currency DESC NULLS LAST,
+        circulating_supply DESC NULLS LAST,
+        total_supply DESC NULLS LAST,
+        max_supply DESC NULLS LAST,
+        ath DESC NULLS LAST,
+        source DESC NULLS LAST) AS rn
     FROM (
       SELECT *, CASE WHEN regexp_full_match(last_updated, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z')
                      THEN try_cast(last_updated AS timestamptz) END AS lu
