@@ -132,15 +132,16 @@ def reload_silver_dates(
 
 
 def _empty_partition(spark: SparkSession, path: str, date) -> None:
-    """Overwrites one date partition with no rows, through Spark's static partition overwrite."""
+    """A listed date without raw rows: nothing to do unless the table still holds rows for it.
+
+    Emptying a partition needs a delete, which a plain Parquet folder cannot do through Spark's
+    writers (dynamic overwrite only replaces partitions it writes); a table format with deletes can.
+    """
     table = read_table(spark, path)
-    cols = [c for c in table.columns if c != "ingestion_date"]
-    view = f"empty_{abs(hash((path, str(date))))}"
-    table.where(F.lit(False)).select(*cols).createOrReplaceTempView(view)
-    spark.sql(
-        f"INSERT OVERWRITE parquet.`{path}` PARTITION (ingestion_date = DATE'{date}') "
-        f"SELECT {', '.join(cols)} FROM {view}"
-    )
+    if table is not None and table.where(F.col("ingestion_date") == F.lit(date)).limit(1).count():
+        raise ValueError(
+            f"{date} has stored rows but no raw rows; emptying it needs a table format with deletes"
+        )
 
 
 def seed_table(df: DataFrame, path: str) -> None:
