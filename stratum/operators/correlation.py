@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 LINK_SCHEMA = "id_a string, id_b string, common_dates bigint, correlation double"
 
 
-def _pair_links(min_common: int, min_corr: float):
+def _pair_links(min_common: int, min_corr: float | None):
     def links(pdf: pd.DataFrame) -> pd.DataFrame:
         lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
         wide = pdf.pivot_table(index="_t", columns="_k", values="_x", aggfunc="first")
@@ -40,7 +40,10 @@ def _pair_links(min_common: int, min_corr: float):
             r = cov / np.sqrt(var_x * var_y)
         blocks = pdf.drop_duplicates("_k").set_index("_k")["_b"]
         block_of = blocks.reindex(keys).to_numpy()
-        ii, jj = np.nonzero((n >= min_common) & (r >= min_corr) & np.isfinite(r))
+        keep = n >= min_common
+        if min_corr is not None:
+            keep &= (r >= min_corr) & np.isfinite(r)
+        ii, jj = np.nonzero(keep)
         rows = []
         for i, j in zip(ii, jj):
             a, b = keys[i], keys[j]
@@ -48,15 +51,19 @@ def _pair_links(min_common: int, min_corr: float):
                 continue
             if lo != hi and {block_of[i], block_of[j]} != {lo, hi}:
                 continue
-            rows.append((a, b, int(n[i, j]), float(min(r[i, j], 1.0))))
+            rij = r[i, j]
+            rows.append((a, b, int(n[i, j]), float(min(rij, 1.0)) if np.isfinite(rij) else None))
         return pd.DataFrame(rows, columns=["id_a", "id_b", "common_dates", "correlation"])
 
     return links
 
 
 def correlated_pairs(series: DataFrame, key: str, date: str, value: str, min_common: int,
-                     min_corr: float, block_size: int = 256) -> DataFrame:
-    """Pairs of keys whose values correlate by at least ``min_corr`` over ``min_common`` shared dates."""
+                     min_corr: float | None, block_size: int = 256) -> DataFrame:
+    """Pairs of keys whose values correlate by at least ``min_corr`` over ``min_common`` shared dates.
+
+    ``min_corr=None`` keeps every pair with ``min_common`` shared dates, correlation NULL where undefined.
+    """
     keys = series.select(key).distinct().count()
     blocks = max(1, -(-keys // block_size))
     rows = series.select(

@@ -197,36 +197,24 @@ def top_coins_by_cap(silver: DataFrame, n: int) -> list[str]:
 def pairwise_return_correlation(silver: DataFrame, n: int = 20, min_dates: int = 3) -> DataFrame:
     """Pearson correlation of daily changes for every pair of the ``n`` largest coins.
 
-    The ``n`` series are pivoted into columns (one row per date), and one aggregation computes
-    every pair's correlation over the dates both have (``corr`` skips rows with a NULL side).
+    The ``n`` ids are a list of at most ``n`` values; their series go through the blocked
+    correlation operator (one matrix task for this size), and every pair is listed, with zero
+    common dates when the series never overlap.
     """
+    from stratum.operators.correlation import correlated_pairs
+
     ids = sorted(top_coins_by_cap(silver, n))
+    spark = silver.sparkSession
+    pairs = spark.createDataFrame(
+        [(a, b) for i, a in enumerate(ids) for b in ids[i + 1:]], "id_a string, id_b string"
+    )
     series = silver.where(F.col("id").isin(ids) & F.col("price_change_percentage_24h").isNotNull())
-    wide = series.groupBy("ingestion_date").pivot("id", ids).agg(F.first("price_change_percentage_24h"))
-    aggs, pairs = [], []
-    for i, a in enumerate(ids):
-        for j in range(i + 1, len(ids)):
-            b = ids[j]
-            both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
-            aggs.append(F.count_if(both).alias(f"n{i}_{j}"))
-            aggs.append(F.corr(F.col(f"`{a}`"), F.col(f"`{b}`")).alias(f"r{i}_{j}"))
-            pairs.append((i, j, a, b))
-    if not pairs:
-        return silver.sparkSession.createDataFrame(
-            [], "id_a string, id_b string, common_dates bigint, correlation double"
-        )
-    one = wide.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(
-            F.lit(a).alias("id_a"), F.lit(b).alias("id_b"),
-            F.col(f"n{i}_{j}").alias("common_dates"), F.col(f"r{i}_{j}").alias("correlation"),
-        )
-        for i, j, a, b in pairs
-    ])).alias("p")
-    out = one.select(stacked).select("p.*")
-    return out.select(
-        "id_a", "id_b", "common_dates",
-        F.when(F.col("common_dates") >= min_dates, F.col("correlation")).alias("correlation"),
+    stats = correlated_pairs(series, "id", "ingestion_date", "price_change_percentage_24h", 0, None)
+    joined = pairs.join(stats, ["id_a", "id_b"], "left")
+    common = F.coalesce(F.col("common_dates"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "id_a", "id_b", common.alias("common_dates"),
+        F.when(common >= min_dates, F.col("correlation")).alias("correlation"),
     )
 
 
