@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
     """(vertex, component) where component is the smallest vertex of its component."""
+    from stratum.session import shared_dir
+
+    shared_dir(edges.sparkSession)
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
     ).distinct().checkpoint(eager=True)

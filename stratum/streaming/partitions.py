@@ -38,6 +38,9 @@ def upsert_partitions(
 
     Returns the touched dates (one value per day, small).
     """
+    from stratum.session import shared_dir
+
+    shared_dir(spark)
     dates = batch_values(batch, date_col)
     if not dates:
         return []
