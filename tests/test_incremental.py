@@ -85,3 +85,24 @@ def test_gold_catches_up_and_has_no_orphans(spark, sf0001, scratch):
     star = read_star(spark, f"{scratch}/gold")
     assert star.fact.join(star.dim_coin, "coin_id", "left_anti").count() == 0
     assert star.fact.join(star.dim_date, "date_id", "left_anti").count() == 0
+
+
+def test_merged_coin_dimension_equals_a_rebuild(spark, sf0001):
+    from stratum.market_schema import DIM_COIN_COLUMNS
+    from stratum.plans.star import build_dim_coin, merge_dim_coin_rows
+
+    prior = spark.read.parquet(f"{sf0001}/prior_prices.parquet")
+    raw = _raw(spark, sf0001)
+    loaded = [r[0] for r in prior.select("ingestion_date").distinct().collect()]
+    new_rows = clean_quotes(raw.where(~F.col("ingestion_date").isin(loaded)))
+    merged = merge_dim_coin_rows(build_dim_coin(prior, keep_date=True), new_rows).select(*DIM_COIN_COLUMNS)
+    rebuilt = build_dim_coin(prior.select(*SILVER_COLUMNS).unionByName(new_rows.select(*SILVER_COLUMNS)))
+    assert not compare(merged.toPandas(), rebuilt.toPandas())
+
+
+def test_as_of_after_the_last_date_equals_the_dimension(spark, sf0001):
+    from stratum.plans.star import as_of_dim_coin, build_dim_coin
+
+    silver = clean_quotes(_raw(spark, sf0001))
+    as_of = as_of_dim_coin(silver, dt.date(2030, 1, 1)).drop("as_of_source_date")
+    assert not compare(as_of.toPandas(), build_dim_coin(silver).toPandas())
