@@ -1,9 +1,9 @@
 """Choosing one row per key, and top-n rows per group.
 
-``latest_per_key`` is an aggregation, not a window: Spark combines rows map-side before the
-shuffle, so a key that holds a large share of the rows (a coin polled all day) is reduced in
-every task before anything moves.  ``top_n_per_group`` uses ``row_number`` with a literal
-limit, which Spark plans with a partial group limit ahead of the shuffle.
+Both use ``row_number`` filtered by a literal limit.  Spark plans that with a partial group limit
+(``WindowGroupLimit``) ahead of the shuffle, so each task keeps only the top rows of every key
+before anything moves: a key that holds a large share of the rows (a coin polled all day) is
+reduced to one row per task, as a map-side combine would.
 """
 
 from __future__ import annotations
@@ -27,12 +27,9 @@ def latest_per_key(
     """
     columns = list(columns or df.columns)
     carried = [c for c in columns if c not in keys and c not in order_by]
-    packed = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in carried])
-    winners = df.groupBy(*keys).agg(F.max(packed).alias("_winner"))
-    return winners.select(
-        *[F.col(k) for k in keys],
-        *[F.col(f"_winner.{c}").alias(c) for c in list(order_by) + carried],
-    ).select(*columns)
+    order = [F.col(c).desc_nulls_last() for c in list(order_by) + carried]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).select(*columns)
 
 
 def top_n_per_group(
