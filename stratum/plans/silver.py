@@ -47,17 +47,15 @@ def surviving_quotes(raw: DataFrame) -> DataFrame:
     return latest_per_key(parsed, KEY, ["ingestion_ts", "last_updated"], RAW_COLUMNS)
 
 
+def fill_nulls(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> DataFrame:
+    """Replaces NULL with ``value`` in ``cols`` only (missing 7d/30d changes and supplies become 0.0)."""
+    return df.select(*[F.coalesce(F.col(c), F.lit(value)).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def enrich(kept: DataFrame) -> DataFrame:
     """Fills, normalizes and adds the derived columns to already deduplicated rows."""
-    filled = kept.select(
-        *[
-            F.coalesce(F.col(c), F.lit(0.0)).alias(c)
-            if c in ZERO_FILLED
-            else normalize_symbol(c).alias(c)
-            if c == "symbol"
-            else F.col(c)
-            for c in RAW_COLUMNS
-        ],
+    filled = fill_nulls(kept.select(*RAW_COLUMNS), ZERO_FILLED).select(
+        *[normalize_symbol(c).alias(c) if c == "symbol" else F.col(c) for c in RAW_COLUMNS],
         price_vs_peak("current_price", "ath").alias("price_vs_ath_pct"),
         liquidity_ratio("total_volume", "market_cap").alias("volume_to_market_cap_ratio"),
     )

@@ -43,6 +43,13 @@ def scan_path(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> Data
     return spark.read.format(fmt).option("mergeSchema", "true").load(path)
 
 
+def scan_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """Reads a catalog table by name, or None when it does not exist (a first run)."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return spark.table(name)
+
+
 def _ordered(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
     if not columns:
         return df
@@ -135,3 +142,39 @@ def overwrite_partitions(
 
     rows, metrics = _observed_write(df, "repair", write, observe)
     return WriteResult(path, rows, metrics)
+
+
+@dataclass
+class AppendOnceResult:
+    """Batches a guarded append wrote, and those it skipped because the target had them."""
+
+    status: str
+    rows_written: int
+    written_batches: list
+    skipped_batches: list
+
+
+def append_once(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    batch_col: str,
+    fmt: str = DEFAULT_FORMAT,
+) -> AppendOnceResult:
+    """Appends the batches of ``df`` that the target lacks; a batch with any stored row is skipped.
+
+    Batches are values of ``batch_col`` (a load date: one value per day), compared as small lists,
+    and the append is partitioned by that column.  A NULL batch value fails the load, since it
+    would never count as loaded.
+    """
+    incoming = [r[0] for r in df.select(batch_col).distinct().collect()]
+    if any(v is None for v in incoming):
+        raise ValueError(f"rows with a NULL {batch_col} cannot be loaded")
+    stored = read_table(spark, path, fmt=fmt)
+    done = set() if stored is None else {r[0] for r in stored.select(batch_col).distinct().collect()}
+    pending = [v for v in incoming if v not in done]
+    skipped = [v for v in incoming if v in done]
+    if not pending:
+        return AppendOnceResult("UP_TO_DATE", 0, [], skipped)
+    result = append_evolving(df.where(F.col(batch_col).isin(pending)), path, [batch_col], fmt)
+    return AppendOnceResult("LOADED", result.rows_written, pending, skipped)

@@ -106,3 +106,17 @@ def test_as_of_after_the_last_date_equals_the_dimension(spark, sf0001):
     silver = clean_quotes(_raw(spark, sf0001))
     as_of = as_of_dim_coin(silver, dt.date(2030, 1, 1)).drop("as_of_source_date")
     assert not compare(as_of.toPandas(), build_dim_coin(silver).toPandas())
+
+
+def test_append_once_skips_loaded_batches_and_rejects_null_dates(spark, sf0001, scratch):
+    import pytest
+
+    from stratum.sources.tables import append_once
+
+    raw = _raw(spark, sf0001)
+    first = append_once(spark, raw, f"{scratch}/raw", "ingestion_date")
+    again = append_once(spark, raw, f"{scratch}/raw", "ingestion_date")
+    assert first.status == "LOADED" and first.rows_written == raw.count()
+    assert again.status == "UP_TO_DATE" and again.rows_written == 0 and again.skipped_batches == first.written_batches
+    with pytest.raises(ValueError):
+        append_once(spark, raw.withColumn("ingestion_date", F.lit(None).cast("date")), f"{scratch}/x", "ingestion_date")
