@@ -79,3 +79,35 @@ FACT_COLUMNS = [
     "volume_to_market_cap_ratio", "market_dominance_pct",
 ]
 FACT_NUMERIC = FACT_COLUMNS[3:]
+
+
+def _schema(fields: list[tuple[str, T.DataType]]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+# Stored table schemas, so reads need no schema inference over every file.
+SILVER_SCHEMA = _schema(
+    [(n, T.TimestampType() if n == "last_updated" else t) for n, t in CONTRACT_FIELDS]
+    + LINEAGE_FIELDS
+    + [
+        ("price_vs_ath_pct", T.DoubleType()),
+        ("volume_to_market_cap_ratio", T.DoubleType()),
+        ("market_dominance_pct", T.DoubleType()),
+        ("market_cap_category", T.StringType()),
+    ]
+)
+FACT_SCHEMA = _schema(
+    [("coin_id", T.StringType()), ("date_id", T.IntegerType()), ("ingestion_date", T.DateType())]
+    + [(c, T.LongType() if c in ("market_cap", "total_volume") else T.DoubleType()) for c in FACT_NUMERIC]
+)
+DIM_COIN_SCHEMA = _schema([
+    ("coin_id", T.StringType()), ("symbol", T.StringType()), ("name", T.StringType()),
+    ("current_rank", T.IntegerType()), ("market_cap_category", T.StringType()), ("ath", T.DoubleType()),
+    ("circulating_supply", T.DoubleType()), ("max_supply", T.DoubleType()), ("total_supply", T.DoubleType()),
+])
+DIM_DATE_SCHEMA = _schema([
+    ("ingestion_date", T.DateType()), ("date_id", T.IntegerType()), ("year", T.IntegerType()),
+    ("quarter", T.IntegerType()), ("month", T.IntegerType()), ("month_name", T.StringType()),
+    ("week_of_year", T.IntegerType()), ("day_of_week", T.IntegerType()), ("day_name", T.StringType()),
+    ("is_weekend", T.BooleanType()),
+])

@@ -23,7 +23,7 @@ from stratum.functions.columns import (
     price_vs_peak,
     scale_billions,
 )
-from stratum.market_schema import RAW_COLUMNS, SILVER_COLUMNS, ZERO_FILLED
+from stratum.market_schema import RAW_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, ZERO_FILLED
 from stratum.operators.dedup import latest_per_key
 from stratum.operators.incremental import batch_values
 from stratum.operators.shares import share_of_total
@@ -95,7 +95,7 @@ def load_silver(
     from pyspark.sql import Observation
 
     if existing_dates is None:
-        stored = read_table(spark, silver_path)
+        stored = read_table(spark, silver_path, schema=SILVER_SCHEMA)
         existing_dates = [] if stored is None else batch_values(stored, "ingestion_date")
     raw_dates = batch_values(raw, "ingestion_date")
     if any(d is None for d in raw_dates):
@@ -187,7 +187,7 @@ def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the cleaned table from all raw quotes into a new table and reads it back."""
     path = new_run_dir(spark, "silver")
     load_silver(spark, _raw(spark, data_dir), path, existing_dates=[])
-    return read_table(spark, path, SILVER_COLUMNS).select(*SILVER_COLUMNS)
+    return read_table(spark, path, schema=SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def _seeded_silver(spark: SparkSession, data_dir: str) -> str:
@@ -200,7 +200,7 @@ def refresh_silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends to the earlier run's cleaned table only the dates it lacks; returns the appended rows."""
     path = _seeded_silver(spark, data_dir)
     load = load_silver(spark, _raw(spark, data_dir), path)
-    stored = read_table(spark, path, SILVER_COLUMNS).select(*SILVER_COLUMNS)
+    stored = read_table(spark, path, schema=SILVER_SCHEMA).select(*SILVER_COLUMNS)
     return stored.where(F.col("ingestion_date").isin(load.dates)) if load.dates else stored.limit(0)
 
 
@@ -223,7 +223,7 @@ def reload_dates(spark: SparkSession, data_dir: str, dates: Sequence | None = No
     dates = list(dates) if dates is not None else [dt.date(2024, 12, 13)]
     path = _seeded_silver(spark, data_dir)
     reload_silver_dates(spark, _raw(spark, data_dir), path, dates)
-    return read_table(spark, path, SILVER_COLUMNS).select(
+    return read_table(spark, path, schema=SILVER_SCHEMA).select(
         "id", "ingestion_date", "current_price", "market_cap", "market_dominance_pct",
         "market_cap_category", "ingestion_ts",
     )

@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.columns import calendar_columns, date_key
-from stratum.market_schema import DIM_COIN_COLUMNS, DIM_DATE_COLUMNS, FACT_COLUMNS
+from stratum.market_schema import (
+    DIM_COIN_COLUMNS,
+    DIM_COIN_SCHEMA,
+    DIM_DATE_COLUMNS,
+    DIM_DATE_SCHEMA,
+    FACT_COLUMNS,
+    FACT_SCHEMA,
+    SILVER_SCHEMA,
+)
 from stratum.operators.dedup import latest_per_key
 from stratum.operators.incremental import batch_values
 from stratum.plans.silver import cleaned_from_landed
@@ -174,23 +182,27 @@ def load_gold(spark: SparkSession, silver: DataFrame, root: str) -> GoldLoad:
     """
     coin = overwrite_table(build_dim_coin(silver), f"{root}/dim_coin")
     date = overwrite_table(build_dim_date(silver), f"{root}/dim_date")
-    fact_path = f"{root}/fact_prices"
-    stored = read_table(spark, fact_path)
+    written, pending = load_fact(spark, silver, f"{root}/fact_prices")
+    return GoldLoad(coin.rows_written, date.rows_written, written, pending)
+
+
+def load_fact(spark: SparkSession, silver: DataFrame, fact_path: str) -> tuple[int, list]:
+    """Appends fact rows for the cleaned dates the fact table lacks; returns rows written and those dates."""
+    stored = read_table(spark, fact_path, schema=FACT_SCHEMA)
     done = set() if stored is None else set(batch_values(stored, "ingestion_date"))
     pending = sorted(set(batch_values(silver, "ingestion_date")) - done)
-    written = 0
-    if pending:
-        rows = build_fact(silver.where(F.col("ingestion_date").isin(pending)))
-        written = append_evolving(rows, fact_path, ["ingestion_date"]).rows_written
-    return GoldLoad(coin.rows_written, date.rows_written, written, pending)
+    if not pending:
+        return 0, []
+    rows = build_fact(silver.where(F.col("ingestion_date").isin(pending)))
+    return append_evolving(rows, fact_path, ["ingestion_date"]).rows_written, pending
 
 
 def read_star(spark: SparkSession, root: str) -> Star:
     """The stored star tables under ``root``."""
     return Star(
-        read_table(spark, f"{root}/fact_prices", FACT_COLUMNS).select(*FACT_COLUMNS),
-        read_table(spark, f"{root}/dim_coin", DIM_COIN_COLUMNS),
-        read_table(spark, f"{root}/dim_date", DIM_DATE_COLUMNS),
+        read_table(spark, f"{root}/fact_prices", schema=FACT_SCHEMA),
+        read_table(spark, f"{root}/dim_coin", schema=DIM_COIN_SCHEMA),
+        read_table(spark, f"{root}/dim_date", schema=DIM_DATE_SCHEMA),
     )
 
 
@@ -206,21 +218,21 @@ def build_dim_coin_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the coin dimension (replacing table and schema) and reads it back."""
     path = new_run_dir(spark, "dim_coin")
     overwrite_table(build_dim_coin(cleaned_from_landed(spark, data_dir)), path)
-    return read_table(spark, path, DIM_COIN_COLUMNS)
+    return read_table(spark, path, schema=DIM_COIN_SCHEMA)
 
 
 def build_dim_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the calendar dimension and reads it back."""
     path = new_run_dir(spark, "dim_date")
     overwrite_table(build_dim_date(cleaned_from_landed(spark, data_dir)), path)
-    return read_table(spark, path, DIM_DATE_COLUMNS)
+    return read_table(spark, path, schema=DIM_DATE_SCHEMA)
 
 
 def load_fact_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends fact rows for every pending date into a new fact table and reads it back."""
-    root = new_run_dir(spark, "gold")
-    load_gold(spark, cleaned_from_landed(spark, data_dir), root)
-    return read_star(spark, root).fact
+    path = f"{new_run_dir(spark, 'gold')}/fact_prices"
+    load_fact(spark, cleaned_from_landed(spark, data_dir), path)
+    return read_table(spark, path, schema=FACT_SCHEMA)
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,9 +256,9 @@ def load_fact_prices_incremental(spark: SparkSession, data_dir: str) -> DataFram
     ensure_utc(spark)
     silver_path = _seeded_silver(spark, data_dir)
     root = new_run_dir(spark, "gold")
-    load_gold(spark, read_table(spark, silver_path), root)
+    load_gold(spark, read_table(spark, silver_path, schema=SILVER_SCHEMA), root)
     load_silver(spark, read_landed(spark, data_dir, "raw_quotes"), silver_path)
-    load = load_gold(spark, read_table(spark, silver_path), root)
+    load = load_gold(spark, read_table(spark, silver_path, schema=SILVER_SCHEMA), root)
     fact = read_star(spark, root).fact
     fact = fact.where(F.col("ingestion_date").isin(load.fact_dates)) if load.fact_dates else fact.limit(0)
     return fact.select(

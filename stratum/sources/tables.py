@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_FORMAT = "parquet"
 
@@ -58,9 +59,22 @@ def _ordered(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
 
 
 def read_table(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, fmt: str = DEFAULT_FORMAT
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    fmt: str = DEFAULT_FORMAT,
+    schema: T.StructType | None = None,
 ) -> DataFrame | None:
-    """Reads a stored table and puts its columns in ``columns`` order (partition columns move last on disk)."""
+    """Reads a stored table and puts its columns in ``columns`` order (partition columns move last on disk).
+
+    With ``schema`` the reader skips inferring and merging file schemas; columns the files lack
+    read as NULL.  Without it, file schemas are merged, so columns added by later appends appear.
+    """
+    if schema is not None:
+        if not table_exists(spark, path):
+            return None
+        df = spark.read.format(fmt).schema(schema).load(path)
+        return _ordered(df, columns or schema.names)
     df = scan_path(spark, path, fmt)
     return None if df is None else _ordered(df, columns)
 

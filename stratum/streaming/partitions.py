@@ -18,9 +18,9 @@ from stratum.sources.tables import overwrite_partitions, read_table
 
 
 def stored_partitions(spark: SparkSession, path: str, date_col: str, dates: Sequence,
-                      columns: Sequence[str]) -> DataFrame | None:
+                      columns: Sequence[str], schema=None) -> DataFrame | None:
     """The stored rows of the given dates, or None when the table does not exist yet."""
-    stored = read_table(spark, path, columns)
+    stored = read_table(spark, path, columns, schema=schema)
     if stored is None:
         return None
     return stored.select(*columns).where(F.col(date_col).isin(list(dates)))
@@ -33,6 +33,7 @@ def upsert_partitions(
     date_col: str,
     columns: Sequence[str],
     merge: Callable[[DataFrame], DataFrame],
+    schema=None,
 ) -> list:
     """Rewrites the date partitions the batch touches with ``merge(stored ∪ batch)``.
 
@@ -44,7 +45,7 @@ def upsert_partitions(
     dates = batch_values(batch, date_col)
     if not dates:
         return []
-    current = stored_partitions(spark, path, date_col, dates, columns)
+    current = stored_partitions(spark, path, date_col, dates, columns, schema)
     combined = batch.select(*columns) if current is None else current.unionByName(batch.select(*columns))
     merged = merge(combined).checkpoint(eager=True)
     overwrite_partitions(merged, path, [date_col], observe=False)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.columns import exact_sum
-from stratum.market_schema import RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS
+from stratum.market_schema import RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from stratum.operators.dedup import latest_per_key
 from stratum.plans.silver import KEY, enrich, surviving_quotes
 from stratum.sources.tables import overwrite_partitions, read_table
@@ -47,7 +47,8 @@ def silver_batch_writer(silver_path: str):
         batch = batch.persist()
         try:
             fresh = enrich(surviving_quotes(batch)).select(*SILVER_COLUMNS)
-            upsert_partitions(spark, fresh, silver_path, "ingestion_date", SILVER_COLUMNS, _merge_winners)
+            upsert_partitions(spark, fresh, silver_path, "ingestion_date", SILVER_COLUMNS, _merge_winners,
+                              SILVER_SCHEMA)
         finally:
             batch.unpersist()
 
@@ -64,7 +65,7 @@ def daily_cap_batch_writer(silver_path: str, totals_path: str):
         upsert(batch, batch_id)
         if not dates:
             return
-        silver = read_table(spark, silver_path).where(F.col("ingestion_date").isin(dates))
+        silver = read_table(spark, silver_path, schema=SILVER_SCHEMA).where(F.col("ingestion_date").isin(dates))
         totals = silver.groupBy("ingestion_date").agg(
             F.count(F.lit(1)).alias("coins"), exact_sum("market_cap").alias("total_market_cap")
         )
@@ -90,7 +91,7 @@ def stream_silver(spark: SparkSession, folder: str, root: str, file_glob: str =
     silver_path = f"{root}/silver"
     run_available(quote_stream(spark, folder, file_glob, files_per_batch), silver_batch_writer(silver_path),
                   f"{root}/_checkpoints/silver")
-    return read_table(spark, silver_path, SILVER_COLUMNS).select(*SILVER_COLUMNS)
+    return read_table(spark, silver_path, schema=SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def stream_daily_cap(spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet",
