@@ -30,15 +30,17 @@ def share_of_total(
 ) -> DataFrame:
     """Adds ``out`` = ``value`` / group total of ``value`` × 100.
 
-    A NULL value or a zero or NULL total gives NULL.  ``few_groups`` broadcasts the totals; pass
-    it only when the number of groups is bounded (for example one row per calendar day).
+    A NULL value, a NULL group key, or a zero or NULL total gives NULL.  ``few_groups`` broadcasts
+    the totals; pass it only when the number of groups is bounded (for example one row per day).
+    The join is a plain equi-join on keys the totals hold once each, so when a query does not use
+    ``out`` the optimizer removes the join and the totals altogether.
     """
     totals = df.groupBy(*[F.col(c).alias(f"_by_{c}") for c in by]).agg(
         exact_sum(value).alias("_total")
     )
     if few_groups:
         totals = F.broadcast(totals)
-    cond = [F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by]
+    cond = [F.col(c) == F.col(f"_by_{c}") for c in by]
     joined = df.join(totals, cond, "left")
     return joined.select(
         *df.columns,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -18,7 +19,10 @@ def _plan(df) -> str:
 def test_cleaning_is_jvm_only_and_has_no_date_window(spark, sf0001):
     plan = _plan(clean_quotes(spark.read.parquet(f"{sf0001}/raw_quotes.parquet")))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    assert "Window" not in plan
+    # Deduplication keeps one row per key with a partial limit before the shuffle, and no window
+    # is partitioned by the load date alone (that would put a whole day in one task).
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert not re.search(r"windowspecdefinition\(ingestion_date#\d+, ingestion_ts", plan)
     assert "BroadcastHashJoin" in plan
 
 
@@ -37,3 +41,8 @@ def test_measures_aggregate_the_fact_before_the_coin_join(spark, sf0001):
     assert join_at > 0
     # The coin join sits above a partial aggregation of the fact by coin.
     assert "partial_sum" in plan[join_at:]
+
+
+def test_unused_dominance_costs_nothing(spark, sf0001):
+    plan = _plan(clean_quotes(spark.read.parquet(f"{sf0001}/raw_quotes.parquet")).select("id", "market_cap"))
+    assert plan.count("FileScan") == 1 and "BroadcastHashJoin" not in plan
