@@ -24,6 +24,7 @@ from stratum.market_schema import (
 )
 from stratum.operators.dedup import latest_per_key
 from stratum.operators.incremental import batch_values
+from stratum.operators.relational import project_rename
 from stratum.plans.silver import cleaned_from_landed
 from stratum.session import ensure_utc, new_run_dir
 from stratum.sources.tables import (
@@ -34,20 +35,26 @@ from stratum.sources.tables import (
 )
 
 
+COIN_FIELDS = [
+    ("id", "coin_id"), ("ingestion_date", "ingestion_date"), ("symbol", "symbol"), ("name", "name"),
+    ("market_cap_rank", "current_rank"), ("market_cap_category", "market_cap_category"), ("ath", "ath"),
+    ("circulating_supply", "circulating_supply"), ("max_supply", "max_supply"), ("total_supply", "total_supply"),
+]
+FACT_FIELDS = [
+    ("id", "coin_id"), ("date_id", "date_id"), ("ingestion_date", "ingestion_date"),
+    ("current_price", "current_price"), ("market_cap", "market_cap"), ("total_volume", "total_volume"),
+    ("high_24h", "high_24h"), ("low_24h", "low_24h"), ("price_change_24h", "price_change_24h"),
+    ("price_change_percentage_24h", "price_change_percentage_24h"),
+    ("price_change_percentage_7d_in_currency", "price_change_pct_7d"),
+    ("price_change_percentage_30d_in_currency", "price_change_pct_30d"),
+    ("price_vs_ath_pct", "price_vs_ath_pct"), ("volume_to_market_cap_ratio", "volume_to_market_cap_ratio"),
+    ("market_dominance_pct", "market_dominance_pct"),
+]
+
+
 def coin_rows(silver: DataFrame) -> DataFrame:
     """Cleaned rows in dimension shape, keeping the load date for ordering."""
-    return silver.select(
-        F.col("id").alias("coin_id"),
-        "ingestion_date",
-        "symbol",
-        "name",
-        F.col("market_cap_rank").alias("current_rank"),
-        "market_cap_category",
-        "ath",
-        "circulating_supply",
-        "max_supply",
-        "total_supply",
-    )
+    return project_rename(silver, COIN_FIELDS)
 
 
 def build_dim_coin(silver: DataFrame, keep_date: bool = False) -> DataFrame:
@@ -66,23 +73,8 @@ def build_dim_date(silver: DataFrame) -> DataFrame:
 
 def build_fact(silver: DataFrame) -> DataFrame:
     """One fact row per cleaned row, keyed by coin and ``yyyyMMdd`` date."""
-    return silver.select(
-        F.col("id").alias("coin_id"),
-        date_key("ingestion_date").alias("date_id"),
-        "ingestion_date",
-        "current_price",
-        "market_cap",
-        "total_volume",
-        "high_24h",
-        "low_24h",
-        "price_change_24h",
-        "price_change_percentage_24h",
-        F.col("price_change_percentage_7d_in_currency").alias("price_change_pct_7d"),
-        F.col("price_change_percentage_30d_in_currency").alias("price_change_pct_30d"),
-        "price_vs_ath_pct",
-        "volume_to_market_cap_ratio",
-        "market_dominance_pct",
-    )
+    keyed = silver.withColumn("date_id", date_key("ingestion_date"))
+    return project_rename(keyed, FACT_FIELDS)
 
 
 @dataclass

@@ -46,3 +46,14 @@ def test_measures_aggregate_the_fact_before_the_coin_join(spark, sf0001):
 def test_unused_dominance_costs_nothing(spark, sf0001):
     plan = _plan(clean_quotes(spark.read.parquet(f"{sf0001}/raw_quotes.parquet")).select("id", "market_cap"))
     assert plan.count("FileScan") == 1 and "BroadcastHashJoin" not in plan
+
+
+def test_lookup_key_equals_the_computed_date_key(spark, sf0001):
+    from stratum.operators.relational import lookup_key
+    from stratum.plans.star import build_dim_date, build_fact
+
+    silver = clean_quotes(spark.read.parquet(f"{sf0001}/raw_quotes.parquet"))
+    fact = build_fact(silver)
+    looked_up = lookup_key(fact.drop("date_id"), build_dim_date(silver), "ingestion_date", "date_id")
+    assert looked_up.select("coin_id", "ingestion_date", "date_id").exceptAll(
+        fact.select("coin_id", "ingestion_date", "date_id")).count() == 0
