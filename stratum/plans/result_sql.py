@@ -1,8 +1,8 @@
 """SQL statements (DuckDB dialect) of what the registered queries return, used to test them.
 
 Each ``sql/<query>.sql`` file reads the landed tables as views named ``raw_quotes``,
-``prior_prices`` and ``market_payloads``.  A line ``-- uses: cleaned_quotes`` or
-``-- uses: star_tables`` prepends the shared table definitions as common table expressions.
+``prior_prices`` and ``market_payloads``.  A line ``-- uses: cleaned_quotes``, ``-- uses: star_tables``
+or ``-- uses: payload_tables`` prepends the shared table definitions as common table expressions.
 """
 
 from __future__ import annotations
@@ -10,7 +10,11 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-FRAGMENTS = {"cleaned_quotes": ["cleaned_quotes"], "star_tables": ["cleaned_quotes", "star_tables"]}
+FRAGMENTS = {
+    "cleaned_quotes": ["cleaned_quotes"],
+    "star_tables": ["cleaned_quotes", "star_tables"],
+    "payload_tables": ["payload_tables"],
+}
 
 
 def _body(name: str) -> str:
@@ -39,5 +43,5 @@ def statement(query: str) -> str:
 
 def statements() -> dict[str, str]:
     """Every query that has a SQL statement, by query name."""
-    skip = {"cleaned_quotes", "star_tables"}
+    skip = set(FRAGMENTS)
     return {p.stem: statement(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in skip}
