@@ -2,7 +2,9 @@
 
 Each ``sql/<query>.sql`` file reads the landed tables as views named ``raw_quotes``,
 ``prior_prices`` and ``market_payloads``.  A line ``-- uses: cleaned_quotes``, ``-- uses: star_tables``
-or ``-- uses: payload_tables`` prepends the shared table definitions as common table expressions.
+``-- uses: payload_tables`` or ``-- uses: ingested_raw`` prepends the shared table definitions as
+common table expressions (``ingested_raw`` defines ``raw_quotes`` from the payloads, so the
+cleaned and star definitions that follow it read the loaded rows).
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ FRAGMENTS = {
     "cleaned_quotes": ["cleaned_quotes"],
     "star_tables": ["cleaned_quotes", "star_tables"],
     "payload_tables": ["payload_tables"],
+    "ingested_raw": ["payload_tables", "ingested_raw"],
 }
 
 

@@ -1,6 +1,6 @@
 -- Landed payloads read with DuckDB's JSON functions: parse flags, array elements, object fields.
 parsed AS (
-  SELECT payload_id, source, page, fetched_at, http_status, body,
+  SELECT payload_id, source, page, fetched_at, landed_at, http_status, body,
     json_valid(body) AS is_json,
     CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS is_array
   FROM market_payloads
@@ -63,7 +63,7 @@ missing AS (
   FROM flags
 ),
 checks AS (
-  SELECT p.payload_id, p.source, p.page, p.fetched_at, p.http_status,
+  SELECT p.payload_id, p.source, p.page, p.fetched_at, p.landed_at, p.http_status,
     CASE WHEN p.http_status <> 200 THEN 'http_error'
          WHEN NOT p.is_json THEN 'not_json'
          WHEN NOT p.is_array THEN 'not_array'
