@@ -120,3 +120,16 @@ def test_append_once_skips_loaded_batches_and_rejects_null_dates(spark, sf0001,
     assert again.status == "UP_TO_DATE" and again.rows_written == 0 and again.skipped_batches == first.written_batches
     with pytest.raises(ValueError):
         append_once(spark, raw.withColumn("ingestion_date", F.lit(None).cast("date")), f"{scratch}/x", "ingestion_date")
+
+
+def test_hot_coin_with_a_third_of_rows_keeps_its_latest_poll(spark):
+    from tests.rows import quote, raw_frame
+
+    rows = [quote("2024-03-01", h % 24, "hot", "Hot", 100 + i, 200, 10**10 + i, 10, 0.0, minute=i % 60)
+            for i, h in enumerate(range(300))]
+    rows += [quote("2024-03-01", 6, f"c{i}", f"C{i}", 1, 2, 10**8, 1, 0.0) for i in range(600)]
+    raw = raw_frame(spark, rows).repartition(16)
+    hot = clean_quotes(raw).where("id = 'hot'").collect()
+    latest = max(rows[:300], key=lambda r: (r[18], r[17]))
+    assert len(hot) == 1 and hot[0]["current_price"] == latest[3]
+    assert clean_quotes(raw).count() == 601

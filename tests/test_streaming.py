@@ -66,3 +66,14 @@ def test_stream_bars_count_repeats_once(spark, sf0001, scratch):
     )
     differing = got.select("id", "hour_start", "quotes").exceptAll(want.select("id", "hour_start", "quotes"))
     assert differing.count() == 0 and got.count() == want.count()
+
+
+def test_stream_silver_merges_rows_of_one_key_across_batches(spark, sf0001, scratch):
+    raw = spark.read.parquet(f"{sf0001}/raw_quotes.parquet")
+    bucket = F.pmod(F.xxhash64(*raw.columns), F.lit(4))
+    inbox = f"{scratch}/inbox"
+    for i in range(4):
+        raw.where(bucket == i).coalesce(1).write.parquet(f"{scratch}/parts/b{i}")
+        _move_in(f"{scratch}/parts/b{i}", inbox, f"b{i}")
+    final = stream_silver(spark, inbox, f"{scratch}/out").select(*SILVER_COLUMNS).toPandas()
+    assert not compare(final, clean_quotes(raw).toPandas())
