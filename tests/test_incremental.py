@@ -125,8 +125,8 @@ def test_append_once_skips_loaded_batches_and_rejects_null_dates(spark, sf0001,
 def test_hot_coin_with_a_third_of_rows_keeps_its_latest_poll(spark):
     from tests.rows import quote, raw_frame
 
-    rows = [quote("2024-03-01", h % 24, "hot", "Hot", 100 + i, 200, 10**10 + i, 10, 0.0, minute=i % 60)
-            for i, h in enumerate(range(300))]
+    rows = [quote("2024-03-01", i // 60, "hot", "Hot", 100 + (i * 37) % 300, 200, 10**10 + i, 10, 0.0,
+                  minute=i % 60) for i in range(300)]
     rows += [quote("2024-03-01", 6, f"c{i}", f"C{i}", 1, 2, 10**8, 1, 0.0) for i in range(600)]
     raw = raw_frame(spark, rows).repartition(16)
     hot = clean_quotes(raw).where("id = 'hot'").collect()
