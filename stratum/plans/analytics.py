@@ -249,6 +249,29 @@ def coin_versions(silver: DataFrame) -> DataFrame:
     )
 
 
+def max_drawdown(silver: DataFrame) -> DataFrame:
+    """Each coin's largest fall from a running peak of its daily price, in percent.
+
+    Over the coin's priced cleaned rows in date order: the running peak is the highest price so
+    far, the drawdown of a day is ``(price - peak) / peak × 100``; the result is the lowest one
+    (0 when the price never fell), the first date it was reached, and the peak it fell from.
+    Days whose running peak is 0 have no drawdown and are skipped.
+    """
+    priced = silver.where(F.col("current_price").isNotNull()).select("id", "ingestion_date", "current_price")
+    running = Window.partitionBy("id").orderBy("ingestion_date").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.max("current_price").over(running)
+    days = priced.select(
+        "id", "ingestion_date", peak.alias("peak_price"),
+        (F.try_divide(F.col("current_price") - peak, peak) * F.lit(100.0)).alias("drawdown_pct"),
+    )
+    order = F.struct(F.col("drawdown_pct"), F.unix_date("ingestion_date"))
+    return days.where(F.col("drawdown_pct").isNotNull()).groupBy("id").agg(
+        F.min_by("drawdown_pct", order).alias("max_drawdown_pct"),
+        F.min_by("ingestion_date", order).alias("trough_date"),
+        F.min_by("peak_price", order).alias("peak_price"),
+    )
+
+
 def distinct_coins_by_month(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct coins quoted per calendar month (HyperLogLog++)."""
     return raw.groupBy(
@@ -385,6 +408,11 @@ def scd2_coin_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return coin_versions(cleaned_from_landed(spark, data_dir))
 
 
+def coin_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest fall from a running price peak per coin."""
+    return max_drawdown(cleaned_from_landed(spark, data_dir))
+
+
 def approx_distinct_coins_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct coins per month."""
     from stratum.plans.silver import _raw
