@@ -415,9 +415,9 @@ def coin_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_coins_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct coins per month."""
-    from stratum.plans.silver import _raw
+    from stratum.plans.silver import landed_raw
 
-    return distinct_coins_by_month(_raw(spark, data_dir))
+    return distinct_coins_by_month(landed_raw(spark, data_dir))
 
 
 def approx_change_quantiles_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.columns import classify_tier, parse_iso_utc, scale_billions
 from stratum.market_schema import CONTRACT_NAMES
-from stratum.plans.silver import _raw, cleaned_from_landed
+from stratum.plans.silver import landed_raw, cleaned_from_landed
 from stratum.plans.star import build_dim_coin
 from stratum.session import new_run_dir
 from stratum.sources.tables import append_evolving, read_table
@@ -133,17 +133,17 @@ def intraday_range(raw: DataFrame) -> DataFrame:
 
 def duplicate_quote_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coin-date pairs with more than one raw row."""
-    return duplicate_quotes(_raw(spark, data_dir))
+    return duplicate_quotes(landed_raw(spark, data_dir))
 
 
 def stale_quote_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw quotes more than a day older than their load."""
-    return stale_quotes(_raw(spark, data_dir))
+    return stale_quotes(landed_raw(spark, data_dir))
 
 
 def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers used by several coins, ignoring case and surrounding spaces."""
-    return shared_values(_raw(spark, data_dir), symbol_key(), "symbol_key", "id", "coins", "ids")
+    return shared_values(landed_raw(spark, data_dir), symbol_key(), "symbol_key", "id", "coins", "ids")
 
 
 def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,34 +155,34 @@ def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_sanity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the rule breaks of every raw row to a quarantine table and reads it back."""
     path = new_run_dir(spark, "quarantine_quotes")
-    append_evolving(sanity_violations(_raw(spark, data_dir)), path)
+    append_evolving(sanity_violations(landed_raw(spark, data_dir)), path)
     return read_table(spark, path, ["id", "ingestion_ts", "rule"])
 
 
 def null_profile_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts per load date and payload column."""
-    return null_profile(_raw(spark, data_dir))
+    return null_profile(landed_raw(spark, data_dir))
 
 
 def bronze_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows per load date."""
-    return load_audit(_raw(spark, data_dir))
+    return load_audit(landed_raw(spark, data_dir))
 
 
 def filter_batch(spark: SparkSession, data_dir: str, date: dt.date = dt.date(2025, 1, 15)) -> DataFrame:
     """All raw rows of one load date (2025-01-15)."""
-    return _raw(spark, data_dir).where(F.col("ingestion_date") == F.lit(date)).select(
+    return landed_raw(spark, data_dir).where(F.col("ingestion_date") == F.lit(date)).select(
         "id", "ingestion_ts", "ingestion_date", "market_cap", "current_price", "source"
     )
 
 
 def classify_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier and size figures for every raw row."""
-    return tier_figures(_raw(spark, data_dir))
+    return tier_figures(landed_raw(spark, data_dir))
 
 
 def intraday_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily OHLC from all raw polls."""
-    return intraday_range(_raw(spark, data_dir))
+    return intraday_range(landed_raw(spark, data_dir))
 
 

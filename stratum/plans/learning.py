@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stratum.market_schema import TIER_BOUNDS
 from stratum.operators.components import connected_components
 from stratum.operators.correlation import correlated_pairs
-from stratum.plans.silver import _raw, cleaned_from_landed
+from stratum.plans.silver import landed_raw, cleaned_from_landed
 
 HOLDOUT_SHARE = 0.2
 
@@ -106,7 +106,8 @@ def forecast_market_cap(silver: DataFrame) -> DataFrame:
     train = assembled.where((F.col("split") == "train") & F.col("label").isNotNull())
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01,
                              elasticNetParam=0.0).fit(train)
-    scored = model.transform(assembled)
+    # A copy drops the training summary, which holds the session and cannot ship to tasks.
+    scored = model.copy().transform(assembled)
     return scored.select(
         "id", "ingestion_date", "next_date", "market_cap", "next_market_cap",
         (F.col("market_cap").cast("double") * F.exp("prediction")).alias("predicted_next_market_cap"),
@@ -145,7 +146,8 @@ def tier_change_model(silver: DataFrame) -> DataFrame:
     scaler = StandardScaler(inputCol="raw_features", outputCol="features").fit(train)
     scaled_train = scaler.transform(train)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(scaled_train)
-    scored = model.transform(scaler.transform(raw_features))
+    # A copy drops the training summary, which holds the session and cannot ship to tasks.
+    scored = model.copy().transform(scaler.transform(raw_features))
     return scored.select(
         "id", "ingestion_date", "market_cap_category", "next_category",
         F.col("label").cast("boolean").alias("tier_changed"),
@@ -205,6 +207,6 @@ def tier_change_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly score of every raw quote."""
-    raw = _raw(spark, data_dir)
+    raw = landed_raw(spark, data_dir)
     return anomaly_scores(raw, cleaned_from_landed(spark, data_dir))
 

@@ -173,24 +173,26 @@ def dominance_check(silver: DataFrame) -> DataFrame:
 # Entries: each takes a session and the folder of landed tables.
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed raw quote table, in a UTC session."""
     ensure_utc(spark)
     return read_landed(spark, data_dir, "raw_quotes")
 
 
 def cleaned_from_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows of every landed raw quote, not stored."""
-    return clean_quotes(_raw(spark, data_dir))
+    return clean_quotes(landed_raw(spark, data_dir))
 
 
 def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the cleaned table from all raw quotes into a new table and reads it back."""
     path = new_run_dir(spark, "silver")
-    load_silver(spark, _raw(spark, data_dir), path, existing_dates=[])
+    load_silver(spark, landed_raw(spark, data_dir), path, existing_dates=[])
     return read_table(spark, path, schema=SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
-def _seeded_silver(spark: SparkSession, data_dir: str) -> str:
+def seeded_silver(spark: SparkSession, data_dir: str) -> str:
+    """A new cleaned table holding the earlier run's rows (``prior_prices``); returns its path."""
     path = new_run_dir(spark, "silver")
     seed_table(read_landed(spark, data_dir, "prior_prices"), path)
     return path
@@ -198,16 +200,16 @@ def _seeded_silver(spark: SparkSession, data_dir: str) -> str:
 
 def refresh_silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends to the earlier run's cleaned table only the dates it lacks; returns the appended rows."""
-    path = _seeded_silver(spark, data_dir)
-    load = load_silver(spark, _raw(spark, data_dir), path)
+    path = seeded_silver(spark, data_dir)
+    load = load_silver(spark, landed_raw(spark, data_dir), path)
     stored = read_table(spark, path, schema=SILVER_SCHEMA).select(*SILVER_COLUMNS)
     return stored.where(F.col("ingestion_date").isin(load.dates)) if load.dates else stored.limit(0)
 
 
 def load_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of one incremental load of the cleaned table, as counted during the load."""
-    path = _seeded_silver(spark, data_dir)
-    load = load_silver(spark, _raw(spark, data_dir), path)
+    path = seeded_silver(spark, data_dir)
+    load = load_silver(spark, landed_raw(spark, data_dir), path)
     rows = [
         ("new_rows", load.rows_read, load.status),
         ("deduplicated", load.rows_kept, load.status),
@@ -221,8 +223,8 @@ def reload_dates(spark: SparkSession, data_dir: str, dates: Sequence | None = No
     import datetime as dt
 
     dates = list(dates) if dates is not None else [dt.date(2024, 12, 13)]
-    path = _seeded_silver(spark, data_dir)
-    reload_silver_dates(spark, _raw(spark, data_dir), path, dates)
+    path = seeded_silver(spark, data_dir)
+    reload_silver_dates(spark, landed_raw(spark, data_dir), path, dates)
     return read_table(spark, path, schema=SILVER_SCHEMA).select(
         "id", "ingestion_date", "current_price", "market_cap", "market_dominance_pct",
         "market_cap_category", "ingestion_ts",
@@ -231,8 +233,8 @@ def reload_dates(spark: SparkSession, data_dir: str, dates: Sequence | None = No
 
 def append_with_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the incremental rows carrying a new ``load_run`` column to the earlier table."""
-    path = _seeded_silver(spark, data_dir)
-    raw = _raw(spark, data_dir)
+    path = seeded_silver(spark, data_dir)
+    raw = landed_raw(spark, data_dir)
     stored = read_table(spark, path)
     pending = sorted(set(batch_values(raw, "ingestion_date")) - set(batch_values(stored, "ingestion_date")))
     if pending:
@@ -243,7 +245,7 @@ def append_with_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unprocessed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw load dates the earlier run's cleaned table lacks, with their raw row counts."""
-    raw = _raw(spark, data_dir)
+    raw = landed_raw(spark, data_dir)
     stored = F.broadcast(read_landed(spark, data_dir, "prior_prices").select("ingestion_date").distinct())
     return (
         raw.join(stored, "ingestion_date", "left_anti")
@@ -255,7 +257,7 @@ def unprocessed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_quote_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loaded date: raw coins the per-date load rule will never pick up."""
-    raw = _raw(spark, data_dir).select("id", "ingestion_date").distinct()
+    raw = landed_raw(spark, data_dir).select("id", "ingestion_date").distinct()
     prior = read_landed(spark, data_dir, "prior_prices").select("id", "ingestion_date")
     stored = prior.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("stored_coins"))
     stored_keys = prior.distinct().withColumn("_stored", F.lit(True))

@@ -243,10 +243,10 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_fact_prices_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star built from the earlier cleaned table, then caught up after an incremental cleaned load."""
-    from stratum.plans.silver import _seeded_silver, load_silver
+    from stratum.plans.silver import seeded_silver, load_silver
 
     ensure_utc(spark)
-    silver_path = _seeded_silver(spark, data_dir)
+    silver_path = seeded_silver(spark, data_dir)
     root = new_run_dir(spark, "gold")
     load_gold(spark, read_table(spark, silver_path, schema=SILVER_SCHEMA), root)
     load_silver(spark, read_landed(spark, data_dir, "raw_quotes"), silver_path)

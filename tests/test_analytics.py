@@ -155,3 +155,11 @@ def test_tier_classifier_ranks_changes_above_chance(spark, sf001):
     wins = sum((p > neg.change_probability).mean() for p in pos.change_probability)
     auc = wins / len(pos)
     assert auc > 0.6
+
+
+def test_models_score_after_a_counted_write(spark, sf0001, scratch):
+    from stratum.plans.silver import load_silver
+
+    load_silver(spark, spark.read.parquet(f"{sf0001}/raw_quotes.parquet"), f"{scratch}/silver")
+    assert learning.tier_change_classifier(spark, sf0001).count() > 0
+    assert learning.forecast_next_day_market_cap(spark, sf0001).count() > 0
