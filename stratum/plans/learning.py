@@ -9,7 +9,6 @@ so a model is always scored on days after the ones it learned from.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -106,8 +105,8 @@ def forecast_market_cap(silver: DataFrame) -> DataFrame:
     train = assembled.where((F.col("split") == "train") & F.col("label").isNotNull())
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01,
                              elasticNetParam=0.0).fit(train)
-    # A copy drops the training summary, which holds the session and cannot ship to tasks.
-    scored = model.copy().transform(assembled)
+    prediction = linear_score(model.intercept, model.coefficients.toArray(), FORECAST_INPUTS)
+    scored = assembled.withColumn("prediction", prediction)
     return scored.select(
         "id", "ingestion_date", "next_date", "market_cap", "next_market_cap",
         (F.col("market_cap").cast("double") * F.exp("prediction")).alias("predicted_next_market_cap"),
@@ -115,6 +114,18 @@ def forecast_market_cap(silver: DataFrame) -> DataFrame:
     )
 
 
+def linear_score(intercept: float, weights, inputs: list[str]) -> Column:
+    """``intercept + Σ weight × input`` as a column expression.
+
+    Fitted weights are a handful of numbers, so scoring runs as plain expressions in the JVM
+    rather than through the model object, which would have to be shipped to every task.
+    """
+    total = F.lit(float(intercept))
+    for w, c in zip(weights, inputs):
+        total = total + F.lit(float(w)) * F.col(c)
+    return total
+
+
 def _boundary_distance(log10_cap: Column) -> Column:
     """Distance in decades from the log cap to the nearest tier bound."""
     import math
@@ -146,12 +157,14 @@ def tier_change_model(silver: DataFrame) -> DataFrame:
     scaler = StandardScaler(inputCol="raw_features", outputCol="features").fit(train)
     scaled_train = scaler.transform(train)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(scaled_train)
-    # A copy drops the training summary, which holds the session and cannot ship to tasks.
-    scored = model.copy().transform(scaler.transform(raw_features))
-    return scored.select(
+    # The scaler divides by each feature's deviation; fold that into the weights.
+    std = scaler.std.toArray()
+    weights = [w / s if s else 0.0 for w, s in zip(model.coefficients.toArray(), std)]
+    z = linear_score(model.intercept, weights, CLASSIFIER_INPUTS)
+    return frame.select(
         "id", "ingestion_date", "market_cap_category", "next_category",
         F.col("label").cast("boolean").alias("tier_changed"),
-        vector_to_array("probability")[1].alias("change_probability"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("change_probability"),
         "split",
     )
 
