@@ -16,7 +16,6 @@ from stratum.functions.columns import calendar_columns, date_key
 from stratum.market_schema import (
     DIM_COIN_COLUMNS,
     DIM_COIN_SCHEMA,
-    DIM_DATE_COLUMNS,
     DIM_DATE_SCHEMA,
     FACT_COLUMNS,
     FACT_SCHEMA,
