@@ -77,3 +77,18 @@ def test_stream_silver_merges_rows_of_one_key_across_batches(spark, sf0001, scra
         _move_in(f"{scratch}/parts/b{i}", inbox, f"b{i}")
     final = stream_silver(spark, inbox, f"{scratch}/out").select(*SILVER_COLUMNS).toPandas()
     assert not compare(final, clean_quotes(raw).toPandas())
+
+
+def test_stream_bars_resume_after_stop(spark, sf0001, scratch):
+    raw = _split_files(spark, sf0001, f"{scratch}/parts")
+    inbox = f"{scratch}/inbox"
+    _move_in(f"{scratch}/parts/part-0", inbox, "a")
+    stream_hourly_bars(spark, inbox, f"{scratch}/out")
+    _move_in(f"{scratch}/parts/part-1", inbox, "b")
+    _move_in(f"{scratch}/parts/part-2", inbox, "c")
+    got = stream_hourly_bars(spark, inbox, f"{scratch}/out")
+    priced = raw.distinct().where(F.col("current_price").isNotNull())
+    want = priced.groupBy("id", F.date_trunc("hour", "ingestion_ts").alias("hour_start")).agg(
+        F.max("current_price").alias("high"), F.min("current_price").alias("low"), F.count(F.lit(1)).alias("quotes"))
+    cols = ["id", "hour_start", "high", "low", "quotes"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0 and got.count() == want.count()
