@@ -1,6 +1,7 @@
 """Hashes of words and word shingles for whole Arrow batches of texts, without a Python loop over words.
 
-A word is a run of bytes other than ASCII white space, with ASCII letters folded to lower case.
+A word is a run of bytes other than ASCII white space (or, with LETTERS_ONLY, other than any ASCII character that is
+neither letter nor digit), with ASCII letters folded to lower case.
 """
 
 from __future__ import annotations
@@ -12,11 +13,14 @@ import pyarrow as pa
 
 #: Texts are hashed in slices of about this many bytes, so that memory does not follow the batch size.
 SLICE_BYTES = 1 << 20
+#: And of fewer rows than 65,536, so that a row number fits 16 bits.
+MAX_ROWS = 65_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
-_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+LETTERS_ONLY = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
@@ -44,17 +48,20 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_hashes(
+    texts: pa.Array, separators: np.ndarray = WHITE_SPACE
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Slices of (first row, hashes of all words in order, where each row's words begin, with an end entry)."""
     raw, offsets = _bytes_of(texts)
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        end = min(end, row + MAX_ROWS)
         begins = offsets[row : end + 1] - offsets[row]
         part = _FOLD[raw[offsets[row] : offsets[end]]]
         edge = np.zeros(len(part) + 1, bool)
         edge[begins] = True
-        word = np.append(~_SPACE[part], False)
+        word = np.append(~separators[part], False)
         before = np.append(False, word[:-1])
         starts = np.flatnonzero(word & (edge | ~before))
         ends = np.flatnonzero(before & (edge | ~word))
