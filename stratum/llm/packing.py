@@ -11,6 +11,7 @@ Documents are tokenized once, and the tokens are kept in a table in the shared f
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from collections.abc import Iterator, Mapping
@@ -18,46 +19,37 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.session import new_run_dir
 
+#: How byte-level BPE cuts text into the words that it merges separately.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+#: White space that can only stand alone if none of these occurs.
+RUNS = ("  ", " \n", "\n ", "\n\n", *"\t\r\v\f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B)))
 #: Shares are whole parts of this many, which keeps the arithmetic exact in 64 bits for up to 10^14 tokens.
 PARTS = 1 << 16
-#: Words whose tokens a task remembers; it starts afresh beyond that.
-KNOWN_WORDS = 400_000
 
 
 class _Encoder:
-    """Token ids of texts as little-endian 32-bit integers.  Words between single spaces are encoded once."""
-
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes | None] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [text.split(" ") for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list({word for words in split for word in words[1:]} - self.known.keys())
-        for word, ids in zip(new, self._encode([f" {word}" for word in new])):
-            # White space beside the space could belong to the same token.
-            apart = word and not word[0].isspace() and not word[-1].isspace()
-            self.known[word] = ids if apart else None
-        out = []
-        for text, words, first in zip(texts, split, self._encode([words[0] for words in split])):
-            ids = [self.known[word] for word in words[1:]]
-            out.append(self._encode([text])[0] if None in ids or words[0][-1:].isspace() else first + b"".join(ids))
-        return out
+    """Token ids of a text as little-endian 32-bit integers."""
+
+    def __init__(self, ranks: str) -> None:
+        with open(ranks, "rb") as lines:
+            vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        # The last space before a word belongs to the word.  Only runs of white space need the look-ahead, which is slow.
+        self.any_space, self.single_spaces = (
+            tiktoken.Encoding(ranks, pat_str=WORDS + spaces, mergeable_ranks=vocabulary, special_tokens={})
+            for spaces in (r"|\s+(?!\S)|\s+", r"|\s+")
+        )
+
+    def __call__(self, text: str | None) -> bytes:
+        text = text or ""
+        encoding = self.any_space if any(run in text for run in RUNS) else self.single_spaces
+        return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
 
 
 _encoders: dict[str, _Encoder] = {}
@@ -65,14 +57,15 @@ _encoders: dict[str, _Encoder] = {}
 
 def _tokenize(batches: Iterator[pa.RecordBatch], path: str, end_token: int) -> Iterator[pa.RecordBatch]:
     """Tokens of each document, and where they begin among those that this partition has of the source."""
-    encode = _encoders.setdefault(path, None) or _Encoder(path)
-    _encoders[path] = encode
+    if path not in _encoders:
+        _encoders[path] = _Encoder(path)
+    encode = _encoders[path]
     partition, queued = TaskContext.get().partitionId(), {}
     end = np.array([end_token], "<u4").tobytes()
     for batch in batches:
         for k in range(0, len(batch), 500):
             part = batch.slice(k, 500)
-            tokens = [ids + end for ids in encode(part.column("text").to_pylist())]
+            tokens = [encode(text) + end for text in part.column("text").to_pylist()]
             starts = []
             for source, ids in zip(part.column("source").to_pylist(), tokens):
                 starts.append(queued.get(source, 0))
@@ -160,7 +153,7 @@ def pack(
 ) -> DataFrame:
     """One row for each piece of a document: id, start, length, ids_crc32, doc_tokens, sequence_id, offset, source, tokens.
 
-    ``tokenizer`` is the path of a tokenizer file that every executor has.  A document is its text's tokens and
+    ``tokenizer`` is the path, on every executor, of the ranks of a byte-level BPE vocabulary.  A document is its text's tokens and
     ``end_token``; NULL texts are empty, so every row has a token.  Every sequence is full except the last one, and each
     token is in exactly one piece.  ``mixture`` has the share of each source (sources it lacks come last, when
     all others are used up); by default sources keep the shares they have in ``docs``.  Documents without a source
@@ -230,5 +223,5 @@ def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """``pack`` with the byte-level tokenizer in the folder that TOKENIZER_DIR names, without the tokens themselves."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack(docs, tokenizer, with_tokens=False).drop("tokens")
