@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,27 +42,18 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``; without that setting, a folder in the SQL warehouse.
 
-    On a cluster this must be set to storage every executor can reach.  Only a local
-    session without the setting gets a fresh private folder.
+    On a cluster both must be on storage that every executor reaches.
     """
-    conf = spark.sparkContext.getConf()
-    base = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        master = conf.get("spark.master", "")
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        base = tempfile.mkdtemp(prefix="stratum-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_working"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared folder for one run of one job."""
-    path = f"{shared_dir(spark)}/stratum/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a fresh folder in the shared folder, for one run of one job; Spark creates it on the first write."""
+    return f"{shared_dir(spark)}/stratum/{name}-{uuid.uuid4().hex[:12]}"

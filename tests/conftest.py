@@ -13,10 +13,6 @@ from stratum.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("stratum-tests", cores="*", shuffle_partitions=8)
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) and not session.conf.get(
-        "spark.checkpoint.dir", None
-    ):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stratum-tests-"))
     session.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
     yield session
 
