@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects; all are standard Spark options.
 RECOMMENDED_CONF = {
@@ -57,3 +57,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """The path of a fresh folder in the shared folder, for one run of one job; Spark creates it on the first write."""
     return f"{shared_dir(spark)}/stratum/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh table in the shared folder and read again.
+
+    Like a checkpoint this cuts the lineage, and Spark then knows the table's size when it plans a join with it: a small one
+    is broadcast without shuffling the other side first.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
