@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.session import shared_dir
+from stratum.session import shared_dir, stored
 
 LEADING_WORDS = 3
 #: Shorter lines can recur by chance and are never dropped.
@@ -41,7 +41,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, id_column: str = "doc_i
         .where(F.size("words") >= SHORTEST_LINE)
         .withColumn("leaf", F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, LEADING_WORDS), _variable)))
     )
-    leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf")
+    leaves = stored(lines.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "leaves")
     lines = lines.join(leaves, "leaf").withColumn("words", F.transform("words", _variable)).checkpoint()
 
     distinct = lines.groupBy("leaf", "line_key", "words").agg(F.count("*").alias("times"))
