@@ -5,11 +5,11 @@ arrivals fall into the registers of a signature.  A register keeps the shingle t
 documents agree on a register with their probability Jaccard similarity.  A shingle stops as soon as its
 next arrival is later than every register's first, which ends the work early.
 
-Registers are cut into bands.  Documents that agree on a band form a bucket, and each is compared with its
-most connected member by the exact Jaccard similarity of the shingle sets.  Those that fail form a bucket of
-their own, with a new leader, for as long as that finds another link.  A bucket of n copies therefore costs
-about n comparisons, never n squared, and equal texts are one document from the start.  What this can miss is a
-link between two members of one bucket that are both unlike all its leaders.
+Registers are cut into bands.  Documents that agree on a band form a bucket, and each is compared with the bucket's most
+connected member by the exact Jaccard similarity of the shingle sets.  Those that fail lead finer buckets in two more
+passes, where two and three bands must agree, and are compared with all that they meet there.  A bucket of n copies
+therefore costs n comparisons, never n squared, and equal texts are one document from the start.  What can be
+missed is a link between two documents that are both unlike the leaders of every bucket they share.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from stratum.llm.words import mix, shingle_hashes, word_hashes
 from stratum.operators.components import connected_components
-from stratum.session import shared_dir
+from stratum.session import shared_dir, stored
 
 BANDS = 25
 BAND_REGISTERS = 5
+#: How many neighbouring bands must agree in each pass.
+WIDTHS = (1, 2, 3)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64((1 << 48) - 1)
 
@@ -102,31 +104,51 @@ def _compare(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
             )
 
 
-def _links(texts: DataFrame, members: DataFrame, words: int, similarity: float) -> DataFrame:
-    """(id, leader, similarity) of documents of ``members`` (id, band) that are near duplicates."""
-    shared = members.groupBy("band").count().where("count > 1").select("band")
-    members = members.join(shared, "band").checkpoint()
+def _with_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (id, leader) whose documents are in different classes so far."""
+    own = classes.select(F.col("vertex").alias("id"), F.col("component").alias("own"))
+    other = classes.select(F.col("vertex").alias("leader"), F.col("component").alias("other"))
+    return pairs.join(own, "id", "left").join(other, "leader", "left").where(
+        "coalesce(own, id) <> coalesce(other, leader)"
+    ).select("id", "leader")
+
+
+def _links(texts: DataFrame, sketches: DataFrame, words: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Links (id, leader) between near duplicates among ``sketches`` (id, bands), and their classes (vertex, component)."""
+    bands = sketches.select("id", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").count().where("count > 1").select("band")
     # The document that meets others most often comes closest to being what the others were copied from.
-    members = members.join(members.groupBy("id").agg((-F.count("*")).alias("rank")), "id").select("band", "id", "rank")
+    ranks = bands.join(shared, "band").groupBy("id").agg((-F.count("*")).alias("rank"))
+    candidates = sketches.join(ranks, "id").select("id", "bands", F.col("rank").cast("long").alias("rank")).checkpoint()
+    # Every comparison below reads these texts, which are few beside all documents.
+    texts = texts.join(stored(candidates.select("id"), "candidates"), "id", "left_semi").checkpoint()
     schema = f"{_type(texts, 'id')}, {_type(texts, 'id', 'leader')}, similarity double"
-    found = texts.sparkSession.createDataFrame([], schema)
-    while True:
-        leaders = members.groupBy("band").agg(F.min(F.struct("rank", "id")).alias("first"), F.count("*").alias("size"))
-        in_buckets = members.join(
-            leaders.where("size > 1").select("band", F.col("first.id").alias("leader")), "band"
-        ).where("id <> leader").checkpoint()
-        compared = (
-            in_buckets.select("id", "leader").distinct()
-            .join(texts, "id")
+    found = texts.select("id", F.col("id").alias("leader")).limit(0)
+    classes = found.select(F.col("id").alias("vertex"), F.col("leader").alias("component"))
+    for width in WIDTHS:
+        # Neighbouring bands taken together, the first ones again after the last.
+        keys = F.expr(f"transform(bands, (b, k) -> xxhash64(k, slice(concat(bands, bands), k + 1, {width})))")
+        members = candidates.select("id", "rank", F.explode(keys).alias("bucket"))
+        leaders = members.groupBy("bucket").agg(F.min(F.struct("rank", "id")).alias("first"), F.count("*").alias("size"))
+        pairs = members.join(
+            leaders.where("size > 1").select("bucket", F.col("first.id").alias("leader")), "bucket"
+        ).where("id <> leader").select("id", "leader").distinct()
+        pairs = _with_classes(pairs, classes).checkpoint()
+        links = (
+            pairs.join(texts, "id")
             .join(texts.select(F.col("id").alias("leader"), F.col("text").alias("leader_text")), "leader")
             .select("id", "leader", "text", "leader_text")
             .mapInArrow(lambda batches: _compare(batches, words), schema)
+            .where(F.col("similarity") >= similarity).select("id", "leader").checkpoint()
         )
-        links = compared.where(F.col("similarity") >= similarity).checkpoint()
-        if links.isEmpty():
-            return found
         found = found.unionByName(links)
-        members = in_buckets.join(links, ["id", "leader"], "left_anti").select("band", "id", "rank")
+        classes = connected_components(found, "id", "leader")
+        # Those still apart from a leader lead the next buckets, where they meet the documents most like them.
+        apart = _with_classes(pairs, classes).select("id").distinct().withColumn("apart", F.lit(True))
+        candidates = candidates.join(apart, "id", "left").select(
+            "id", "bands", F.when(F.col("apart"), F.xxhash64("id") % 1000 - 10**6).otherwise(F.abs("rank")).alias("rank")
+        )
+    return found, classes
 
 
 def _type(df: DataFrame, column: str, name: str | None = None) -> str:
@@ -143,8 +165,8 @@ def near_duplicate_classes(
     white space, and the case of ASCII letters does not count.  A text with fewer words has one shingle of all.
 
     Equal texts always share a class.  NULL and empty texts are equal; other texts without a word match
-    only equal ones.  Repeated rows count once, rows that share an id are one document, and rows without an id are
-    left out.  ``links`` counts the links found at the document's text; those between equal texts do not count.
+    only equal ones.  Repeated rows count once, an id with several texts has the class of the one that was first seen
+    with the smallest id, and rows without an id are left out.  ``links`` counts the links found at the document's text; those between equal texts do not count.
     Other columns are not read.
     """
     shared_dir(docs.sparkSession)
@@ -158,25 +180,19 @@ def near_duplicate_classes(
     )
     first = sketches.groupBy("text_key").agg(F.min("id").alias("first_id"))
     same = sketches.select("id", "text_key").join(first, "text_key").select("id", "first_id").distinct().checkpoint()
-    members = (
-        sketches.join(same.where("id = first_id").select("id"), "id", "left_semi")
-        .select("id", F.explode("bands").alias("band")).distinct()
-    )
-    links = _links(source, members, words, similarity)
-    classes = connected_components(
-        same.where("id <> first_id").select("id", F.col("first_id").alias("leader")).unionByName(links.select("id", "leader")),
-        "id", "leader",
-    )
+    # One document for each text; should its id have other texts too, one of them.
+    distinct = sketches.join(first.withColumnRenamed("first_id", "id"), ["text_key", "id"], "left_semi").dropDuplicates(["id"])
+    links, classes = _links(source, distinct, words, similarity)
     counted = links.select(F.explode(F.array("id", "leader")).alias("first_id")).groupBy("first_id").agg(
         F.count("*").alias("links")
     )
     return (
         same.groupBy("id").agg(F.min("first_id").alias("first_id"))
         .join(counted, "first_id", "left")
-        .join(classes.withColumnRenamed("vertex", "id"), "id", "left")
+        .join(classes.withColumnRenamed("vertex", "first_id"), "first_id", "left")
         .select(
             F.col("id").alias(id_column),
-            F.coalesce("component", "id").alias("class_id"),
+            F.coalesce("component", "first_id").alias("class_id"),
             F.coalesce("links", F.lit(0)).alias("links"),
         )
     )
