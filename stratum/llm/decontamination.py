@@ -103,8 +103,9 @@ def benchmark_leaks(
     schema = f"{id_column} {id_type}, {item_column} {item_type}, coverage double"
     source = docs.select(F.col(id_column), F.col(text_column).alias("text"))
     found = docs.sparkSession.createDataFrame([], schema)
+    id_kind = benchmark.select(item_column).limit(0).toArrow().schema.field(0).type
     for ids, texts in _blocks(benchmark.select(item_column, F.coalesce("text", F.lit("")).alias("text"))):
-        items, item_ids = _Items(texts, tile), pa.array(ids)
+        items, item_ids = _Items(texts, tile), pa.array(ids, id_kind)
 
         def search(batches: Iterator[pa.RecordBatch], items=items, item_ids=item_ids) -> Iterator[pa.RecordBatch]:
             for batch in batches:
