@@ -38,6 +38,8 @@ def _pair_links(min_common: int, min_corr: float | None):
             var_x = sxx - sx * sx / n
             var_y = syy - sy * sy / n
             r = cov / np.sqrt(var_x * var_y)
+        # A series that is constant over the shared dates has no correlation, only rounding errors.
+        r = np.where((var_x > 1e-12 * sxx) & (var_y > 1e-12 * syy), r, np.nan)
         blocks = pdf.drop_duplicates("_k").set_index("_k")["_b"]
         block_of = blocks.reindex(keys).to_numpy()
         keep = n >= min_common

@@ -19,15 +19,17 @@ def latest_per_key(
     keys: Sequence[str],
     order_by: Sequence[str],
     columns: Sequence[str] | None = None,
+    ties: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per ``keys``: the row greatest in ``order_by``, then in the remaining columns.
+    """One row per ``keys``: the row greatest in ``order_by``, then in ``ties``.
 
-    NULL ranks lowest in every ordering column.  The remaining columns break any tie, so the
-    choice is deterministic however the input is partitioned.
+    NULL ranks lowest in every ordering column.  By default all remaining columns break ties, so the
+    choice is deterministic however the input is partitioned; but then every query must read them all.
+    With few ``ties``, or none, a query reads only what it uses.
     """
     columns = list(columns or df.columns)
     carried = [c for c in columns if c not in keys and c not in order_by]
-    order = [F.col(c).desc_nulls_last() for c in list(order_by) + carried]
+    order = [F.col(c).desc_nulls_last() for c in list(order_by) + list(carried if ties is None else ties)]
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).select(*columns)
 

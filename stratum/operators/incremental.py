@@ -18,12 +18,12 @@ def distinct_batches(df: DataFrame, batch_cols: Sequence[str]) -> DataFrame:
 
 
 def batch_values(df: DataFrame, batch_col: str) -> list:
-    """Distinct values of one batch column, brought to the driver.
+    """Distinct values of one batch column, brought to the driver; NULL comes first.
 
     Only for batch columns with a small domain, such as a load date (one value per day).
     """
     rows = df.select(batch_col).distinct().collect()
-    return sorted(r[0] for r in rows)
+    return sorted((r[0] for r in rows), key=lambda value: (value is not None, value))
 
 
 def unprocessed_batches(

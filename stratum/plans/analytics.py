@@ -301,7 +301,7 @@ def heavy_volume_coins(silver: DataFrame, min_share_pct: float = 1.0) -> DataFra
     per_coin = silver.groupBy("id").agg(exact_sum("total_volume").alias("_v"))
     total = F.broadcast(per_coin.agg(F.sum("_v").alias("_total")).withColumn("_one", F.lit(1)))
     shares = per_coin.withColumn("_one", F.lit(1)).join(total, "_one").select(
-        "id", (F.col("_v").cast("double") / F.col("_total").cast("double") * F.lit(100.0)).alias("volume_share_pct")
+        "id", (F.try_divide(F.col("_v").cast("double"), F.col("_total").cast("double")) * F.lit(100.0)).alias("volume_share_pct")
     )
     return shares.where(F.col("volume_share_pct") >= F.lit(min_share_pct))
 

@@ -102,7 +102,8 @@ def forecast_market_cap(silver: DataFrame) -> DataFrame:
     frame = frame.withColumn("split", F.when(F.col("ingestion_date") < start, "train").otherwise("test"))
     features = VectorAssembler(inputCols=FORECAST_INPUTS, outputCol="features", handleInvalid="keep")
     assembled = features.transform(frame.na.fill(0.0, subset=FORECAST_INPUTS))
-    train = assembled.where((F.col("split") == "train") & F.col("label").isNotNull())
+    # A label is known on the next date, which must lie before the held-out dates too.
+    train = assembled.where((F.col("next_date") < start) & F.col("label").isNotNull())
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01,
                              elasticNetParam=0.0).fit(train)
     prediction = linear_score(model.intercept, model.coefficients.toArray(), FORECAST_INPUTS)
@@ -141,7 +142,7 @@ def tier_change_model(silver: DataFrame) -> DataFrame:
     f = cap_features(silver).where(F.col("next_date").isNotNull())
     log10_cap = F.when(F.col("market_cap") > 0, F.log10(F.col("market_cap").cast("double")))
     frame = f.select(
-        "id", "ingestion_date", "market_cap_category", "next_category",
+        "id", "ingestion_date", "next_date", "market_cap_category", "next_category",
         (F.col("next_category") != F.col("market_cap_category")).cast("double").alias("label"),
         F.coalesce(_boundary_distance(log10_cap), F.lit(0.0)).alias("boundary_distance"),
         F.coalesce(F.col("log_cap") - F.col("log_cap_1"), F.lit(0.0)).alias("d1"),
@@ -153,7 +154,7 @@ def tier_change_model(silver: DataFrame) -> DataFrame:
     start = _holdout_start(frame)
     frame = frame.withColumn("split", F.when(F.col("ingestion_date") < start, "train").otherwise("test"))
     raw_features = VectorAssembler(inputCols=CLASSIFIER_INPUTS, outputCol="raw_features").transform(frame)
-    train = raw_features.where(F.col("split") == "train")
+    train = raw_features.where(F.col("next_date") < start)  # labels of later rows lie in the held-out dates
     scaler = StandardScaler(inputCol="raw_features", outputCol="features").fit(train)
     scaled_train = scaler.transform(train)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(scaled_train)

@@ -147,7 +147,7 @@ def slice_measures(
     elif by:
         result = scoped.select(*by).distinct()
     else:
-        result = scoped.agg(F.count(F.lit(1)).alias("_rows")).drop("_rows")
+        result = scoped.sparkSession.range(1).drop("id")  # one row for the figures joined below
 
     if wants_dom:
         outer = [c for c in by if c != TIER]

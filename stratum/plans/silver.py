@@ -40,11 +40,14 @@ PARTITION = ["ingestion_date"]
 
 
 def surviving_quotes(raw: DataFrame) -> DataFrame:
-    """One raw row per (id, ingestion_date), with ``last_updated`` parsed to a UTC instant."""
+    """One raw row per (id, ingestion_date), with ``last_updated`` parsed to a UTC instant.
+
+    Rows that tie on both instants are repeats of one load; the greater cap wins, and other columns are not compared.
+    """
     parsed = raw.select(
         *[parse_iso_utc(c).alias(c) if c == "last_updated" else F.col(c) for c in RAW_COLUMNS]
     )
-    return latest_per_key(parsed, KEY, ["ingestion_ts", "last_updated"], RAW_COLUMNS)
+    return latest_per_key(parsed, KEY, ["ingestion_ts", "last_updated"], RAW_COLUMNS, ties=["market_cap"])
 
 
 def fill_nulls(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> DataFrame:
@@ -130,16 +133,11 @@ def reload_silver_dates(
 
 
 def _empty_partition(spark: SparkSession, path: str, date) -> None:
-    """A listed date without raw rows: nothing to do unless the table still holds rows for it.
-
-    Emptying a partition needs a delete, which a plain Parquet folder cannot do through Spark's
-    writers (dynamic overwrite only replaces partitions it writes); a table format with deletes can.
-    """
+    """Replaces a date's partition by an empty one, if the table has rows for it."""
     table = read_table(spark, path)
-    if table is not None and table.where(F.col("ingestion_date") == F.lit(date)).limit(1).count():
-        raise ValueError(
-            f"{date} has stored rows but no raw rows; emptying it needs a table format with deletes"
-        )
+    if table is not None and not table.where(F.col("ingestion_date") == F.lit(date)).isEmpty():
+        empty = spark.createDataFrame([], table.drop(*PARTITION).schema)
+        empty.write.mode("overwrite").parquet(f"{path}/{PARTITION[0]}={date}")
 
 
 def seed_table(df: DataFrame, path: str) -> None:

@@ -215,7 +215,8 @@ def build_dim_coin_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dim_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the calendar dimension and reads it back."""
     path = new_run_dir(spark, "dim_date")
-    overwrite_table(build_dim_date(cleaned_from_landed(spark, data_dir)), path)
+    ensure_utc(spark)
+    overwrite_table(build_dim_date(read_landed(spark, data_dir, "raw_quotes")), path)  # the cleaned table has the same dates
     return read_table(spark, path, schema=DIM_DATE_SCHEMA)
 
 
@@ -269,10 +270,9 @@ def merge_dim_coin(spark: SparkSession, data_dir: str) -> DataFrame:
     overwrite_table(build_dim_coin(prior, keep_date=True), path)
     loaded = batch_values(prior, "ingestion_date")
     new_rows = clean_quotes(raw.where(~F.col("ingestion_date").isin(loaded)))
-    merged = merge_dim_coin_rows(read_table(spark, path), new_rows)
-    out = new_run_dir(spark, "dim_coin")
-    overwrite_table(merged, out)
-    return read_table(spark, out, DIM_COIN_COLUMNS).select(*DIM_COIN_COLUMNS)
+    merged = merge_dim_coin_rows(read_table(spark, path), new_rows).checkpoint()  # the table cannot be read while it is replaced
+    overwrite_table(merged, path)
+    return read_table(spark, path, DIM_COIN_COLUMNS).select(*DIM_COIN_COLUMNS)
 
 
 def referential_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,6 @@ def local_session(app: str = "stratum", cores: str = "*", shuffle_partitions: in
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    # One machine lists a few hundred date folders faster itself than through a listing job.
-    builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -55,7 +55,7 @@ def payload_batch_writer(root: str):
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            checks = pl.payload_checks(batch).join(batch.select("payload_id", "landed_at"), "payload_id")
+            checks = pl.payload_checks(batch, any_kind=True).join(batch.select("payload_id", "landed_at"), "payload_id")
             rejects = checks.where(F.col("reason").isNotNull()).withColumn("load_batch", F.lit(batch_id))
             overwrite_partitions(rejects, reject_path, ["load_batch"], observe=False)
 
