@@ -154,8 +154,8 @@ def extract_main_text(
                 ["id", "host", "subtree"],
             )
 
-    found = pages.select(F.col(id_column).alias("id"), host.alias("host"), F.col(html_column).alias("html")).mapInArrow(
-        subtrees, f"id {id_type}, host string, subtree bigint"
+    found = pages.select(F.col(id_column).alias("id"), F.xxhash64(host).alias("host"), F.col(html_column).alias("html")).mapInArrow(
+        subtrees, f"id {id_type}, host bigint, subtree bigint"
     ).distinct().checkpoint()
     recurring = found.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     templates = found.join(recurring, ["host", "subtree"]).groupBy("id").agg(F.collect_set("subtree").alias("template"))

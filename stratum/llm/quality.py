@@ -97,23 +97,37 @@ def fit_quality(
     label occurs the model gives every text that label; with none at all, it gives 1.
     """
     labels = labels.where(usable) if usable is not None else labels
+    text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
     examples = []
     for label in (0, 1):
         # At most SAMPLE ids, so the hint below is bounded.
         chosen = labels.where(F.col(label_column) == label).select(id_column).distinct().orderBy(
             F.xxhash64(id_column)
         ).limit(SAMPLE)
-        rows = docs.join(F.broadcast(chosen), id_column).select(
-            F.xxhash64(id_column, F.lit(1)).alias("at"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
-        ).toArrow().sort_by([("at", "ascending"), ("text", "ascending")])
-        examples.append(rows.column("text").to_pylist())
-    bad, good = examples
-    if not bad or not good:
-        return QualityModel(prior=0.0 if bad else 1.0)
-    half = QualityModel(_dictionary(good[::2]), _dictionary(bad[::2]))
-    held = (good[1::2] or good) + (bad[1::2] or bad)
-    truth = np.arange(len(held)) < len(good[1::2] or good)
-    return QualityModel(half.good, half.bad, tuple(_fit_curve(half.features(held), truth.astype(float))))
+        examples.append(docs.join(F.broadcast(chosen), id_column).select(
+            F.lit(label).alias("label"), F.xxhash64(id_column, F.lit(1)).alias("at"), text
+        ))
+    # One task fits the bounded sample, so that the driver holds no texts.
+    fitted = examples[0].unionByName(examples[1]).repartition(1).mapInArrow(
+        _fit, "good binary, bad binary, weights array<double>, prior double"
+    ).first()
+    return QualityModel(bytes(fitted["good"]), bytes(fitted["bad"]), tuple(fitted["weights"]), fitted["prior"])
+
+
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of all (label, at, text) rows, as one row."""
+    rows = sorted((r["at"], r["text"], r["label"]) for batch in batches for r in batch.to_pylist())
+    bad, good = ([text for _, text, label in rows if label == k] for k in (0, 1))
+    model = QualityModel(prior=0.0 if bad and not good else 1.0)
+    if bad and good:
+        half = QualityModel(_dictionary(good[::2]), _dictionary(bad[::2]))
+        held = (good[1::2] or good) + (bad[1::2] or bad)
+        truth = np.arange(len(held)) < len(good[1::2] or good)
+        model = QualityModel(half.good, half.bad, tuple(_fit_curve(half.features(held), truth.astype(float))))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([model.good]), pa.array([model.bad]), pa.array([list(model.weights)], pa.list_(pa.float64())), pa.array([model.prior])],
+        ["good", "bad", "weights", "prior"],
+    )
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", into: str = "score") -> DataFrame:
