@@ -104,17 +104,17 @@ def _compare(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
             )
 
 
-def _with_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (id, leader) whose documents are in different classes so far."""
-    own = classes.select(F.col("vertex").alias("id"), F.col("component").alias("own"))
-    other = classes.select(F.col("vertex").alias("leader"), F.col("component").alias("other"))
-    return pairs.join(own, "id", "left").join(other, "leader", "left").where(
-        "coalesce(own, id) <> coalesce(other, leader)"
-    ).select("id", "leader")
+def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (id, leader) that ``links`` do not join directly or through one leader."""
+    heads = links.groupBy("id").agg(F.min("leader").alias("head"))
+    other = heads.select(F.col("id").alias("leader"), F.col("head").alias("other"))
+    return pairs.join(heads, "id", "left").join(other, "leader", "left").where(
+        "coalesce(head, id) <> coalesce(other, leader)"
+    ).select("id", "leader").join(links, ["id", "leader"], "left_anti")
 
 
-def _links(texts: DataFrame, sketches: DataFrame, words: int, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Links (id, leader) between near duplicates among ``sketches`` (id, bands), and their classes (vertex, component)."""
+def _links(texts: DataFrame, sketches: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links (id, leader) between near duplicates among ``sketches`` (id, bands)."""
     bands = sketches.select("id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").count().where("count > 1").select("band")
     # The document that meets others most often comes closest to being what the others were copied from.
@@ -124,7 +124,6 @@ def _links(texts: DataFrame, sketches: DataFrame, words: int, similarity: float)
     texts = texts.join(stored(candidates.select("id"), "candidates"), "id", "left_semi").checkpoint()
     schema = f"{_type(texts, 'id')}, {_type(texts, 'id', 'leader')}, similarity double"
     found = texts.select("id", F.col("id").alias("leader")).limit(0)
-    classes = found.select(F.col("id").alias("vertex"), F.col("leader").alias("component"))
     for width in WIDTHS:
         # Neighbouring bands taken together, the first ones again after the last.
         keys = F.expr(f"transform(bands, (b, k) -> xxhash64(k, slice(concat(bands, bands), k + 1, {width})))")
@@ -133,7 +132,7 @@ def _links(texts: DataFrame, sketches: DataFrame, words: int, similarity: float)
         pairs = members.join(
             leaders.where("size > 1").select("bucket", F.col("first.id").alias("leader")), "bucket"
         ).where("id <> leader").select("id", "leader").distinct()
-        pairs = _with_classes(pairs, classes).checkpoint()
+        pairs = (_apart(pairs, found) if width > WIDTHS[0] else pairs).checkpoint()
         links = (
             pairs.join(texts, "id")
             .join(texts.select(F.col("id").alias("leader"), F.col("text").alias("leader_text")), "leader")
@@ -142,13 +141,13 @@ def _links(texts: DataFrame, sketches: DataFrame, words: int, similarity: float)
             .where(F.col("similarity") >= similarity).select("id", "leader").checkpoint()
         )
         found = found.unionByName(links)
-        classes = connected_components(found, "id", "leader")
+        if width == WIDTHS[-1]:
+            return found
         # Those still apart from a leader lead the next buckets, where they meet the documents most like them.
-        apart = _with_classes(pairs, classes).select("id").distinct().withColumn("apart", F.lit(True))
+        apart = _apart(pairs, found).select("id").distinct().withColumn("apart", F.lit(True))
         candidates = candidates.join(apart, "id", "left").select(
             "id", "bands", F.when(F.col("apart"), F.xxhash64("id") % 1000 - 10**6).otherwise(F.abs("rank")).alias("rank")
         )
-    return found, classes
 
 
 def _type(df: DataFrame, column: str, name: str | None = None) -> str:
@@ -182,7 +181,8 @@ def near_duplicate_classes(
     same = sketches.select("id", "text_key").join(first, "text_key").select("id", "first_id").distinct().checkpoint()
     # One document for each text; should its id have other texts too, one of them.
     distinct = sketches.join(first.withColumnRenamed("first_id", "id"), ["text_key", "id"], "left_semi").dropDuplicates(["id"])
-    links, classes = _links(source, distinct, words, similarity)
+    links = _links(source, distinct, words, similarity)
+    classes = connected_components(links, "id", "leader")
     counted = links.select(F.explode(F.array("id", "leader")).alias("first_id")).groupBy("first_id").agg(
         F.count("*").alias("links")
     )
