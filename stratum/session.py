@@ -14,7 +14,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.mergeSchema": "false",
-    # Streaming state (hourly bars de-duplication) on disk-backed RocksDB rather than the JVM heap.
+    # Streaming state, where a query keeps any, on disk-backed RocksDB rather than the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",

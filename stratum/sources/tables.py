@@ -23,6 +23,12 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path``, in whatever store it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable table."""
     jvm = spark.sparkContext._jvm
@@ -51,6 +57,16 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame | None:
     return spark.table(name)
 
 
+def append_to_table(df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
+    """Appends to a catalog table by column name; creates the table when the catalog lacks it."""
+    _balanced(df, partition_by).write.mode("append").partitionBy(*partition_by).saveAsTable(name)
+
+
+def replace_table(df: DataFrame, name: str) -> None:
+    """Replaces the rows and schema of a catalog table, or creates it."""
+    df.write.mode("overwrite").saveAsTable(name)
+
+
 def _ordered(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
     if not columns:
         return df

@@ -5,21 +5,27 @@
                         every date it touches.
 * ``stream_daily_cap``  per-date coin count and exact total cap of the cleaned rows, rewritten for
                         the dates each micro-batch touches.
-* ``stream_hourly_bars`` hourly open/high/low/close per coin with stateful de-duplication and
-                        aggregation in the state store; no watermark, so no row is dropped as late.
+* ``stream_hourly_bars`` hourly open/high/low/close per coin: each micro-batch adds its quotes to a table
+                        of distinct quotes by day and computes the bars of the days it touches anew, so
+                        no row is dropped as late and nothing is kept in a state store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratum.functions.columns import exact_sum
 from stratum.market_schema import RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from stratum.operators.dedup import latest_per_key
+from stratum.operators.incremental import batch_values
 from stratum.plans.silver import KEY, enrich, surviving_quotes
 from stratum.sources.tables import overwrite_partitions, read_table
-from stratum.streaming.partitions import upsert_partitions
+from stratum.streaming.partitions import on_dates, upsert_partitions
+
+#: Raw quotes with the day of their bars.
+QUOTES_BY_DAY = T.StructType([*RAW_SCHEMA.fields, T.StructField("bar_date", T.DateType())])
 
 
 def quote_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -39,25 +45,28 @@ def _merge_winners(combined: DataFrame) -> DataFrame:
     return enrich(winners)
 
 
-def silver_batch_writer(silver_path: str):
-    """A ``foreachBatch`` function that upserts a micro-batch of raw rows into the cleaned table."""
+def silver_batch_writer(silver_path: str, staged: str):
+    """A ``foreachBatch`` function that upserts a micro-batch of raw rows into the cleaned table.
+
+    ``staged`` is a folder in the stream's checkpoint for rows on their way to the table.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
             fresh = enrich(surviving_quotes(batch)).select(*SILVER_COLUMNS)
-            upsert_partitions(spark, fresh, silver_path, "ingestion_date", SILVER_COLUMNS, _merge_winners,
-                              SILVER_SCHEMA)
+            upsert_partitions(spark, fresh, batch_id, silver_path, staged, "ingestion_date",
+                              batch_values(batch, "ingestion_date"), SILVER_COLUMNS, _merge_winners, SILVER_SCHEMA)
         finally:
             batch.unpersist()
 
     return write
 
 
-def daily_cap_batch_writer(silver_path: str, totals_path: str):
+def daily_cap_batch_writer(silver_path: str, totals_path: str, staged: str):
     """Upserts the cleaned table, then rewrites the per-date totals of the dates touched."""
-    upsert = silver_batch_writer(silver_path)
+    upsert = silver_batch_writer(silver_path, staged)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -88,25 +97,25 @@ def run_available(stream: DataFrame, writer, checkpoint: str) -> None:
 def stream_silver(spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet",
                   files_per_batch: int = 1) -> DataFrame:
     """Streams raw files into the cleaned table at ``root``/silver and returns the stored table."""
-    silver_path = f"{root}/silver"
-    run_available(quote_stream(spark, folder, file_glob, files_per_batch), silver_batch_writer(silver_path),
-                  f"{root}/_checkpoints/silver")
+    silver_path, checkpoint = f"{root}/silver", f"{root}/_checkpoints/silver"
+    run_available(quote_stream(spark, folder, file_glob, files_per_batch),
+                  silver_batch_writer(silver_path, f"{checkpoint}/staged"), checkpoint)
     return read_table(spark, silver_path, schema=SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def stream_daily_cap(spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet",
                      files_per_batch: int = 1) -> DataFrame:
     """Streams raw files into per-date totals at ``root``/daily_cap and returns them."""
-    writer = daily_cap_batch_writer(f"{root}/silver", f"{root}/daily_cap")
-    run_available(quote_stream(spark, folder, file_glob, files_per_batch), writer, f"{root}/_checkpoints/daily_cap")
+    checkpoint = f"{root}/_checkpoints/daily_cap"
+    writer = daily_cap_batch_writer(f"{root}/silver", f"{root}/daily_cap", f"{checkpoint}/staged")
+    run_available(quote_stream(spark, folder, file_glob, files_per_batch), writer, checkpoint)
     return read_table(spark, f"{root}/daily_cap").select("ingestion_date", "coins", "total_market_cap")
 
 
-def hourly_bars(stream: DataFrame) -> DataFrame:
-    """Streaming hourly bars: exact repeats dropped (stateful), then aggregated per coin and hour."""
-    priced = stream.dropDuplicates(RAW_COLUMNS).where(F.col("current_price").isNotNull())
+def hourly_bars(quotes: DataFrame) -> DataFrame:
+    """Bars per coin and hour of distinct quotes that have a price."""
     order = F.struct("ingestion_ts", "current_price")
-    return priced.groupBy("id", F.date_trunc("hour", "ingestion_ts").alias("hour_start")).agg(
+    return quotes.groupBy("id", F.date_trunc("hour", "ingestion_ts").alias("hour_start")).agg(
         F.min_by("current_price", order).alias("open"),
         F.max("current_price").alias("high"),
         F.min("current_price").alias("low"),
@@ -115,18 +124,19 @@ def hourly_bars(stream: DataFrame) -> DataFrame:
     )
 
 
-def bars_batch_writer(bars_path: str):
-    """Upserts updated bars (update output mode) into a bars table partitioned by day."""
-    cols = ["id", "hour_start", "open", "high", "low", "close", "quotes", "bar_date"]
-
-    def merge(combined: DataFrame) -> DataFrame:
-        # Each update carries the bar's complete state, so the newest version of a key wins.
-        return latest_per_key(combined, ["id", "hour_start"], ["_version"], cols + ["_version"])
+def bars_batch_writer(quotes_path: str, bars_path: str, staged: str):
+    """Adds a micro-batch to the distinct quotes, then rewrites the bars of the days it touches."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.withColumn("bar_date", F.to_date("hour_start")).withColumn("_version", F.lit(batch_id))
-        upsert_partitions(spark, updates, bars_path, "bar_date", cols + ["_version"], merge)
+        priced = batch.where("current_price IS NOT NULL").withColumn("bar_date", F.to_date("ingestion_ts"))
+        days = batch_values(priced, "bar_date")
+        upsert_partitions(spark, priced, batch_id, quotes_path, staged, "bar_date", days, [*RAW_COLUMNS, "bar_date"],
+                          lambda rows: rows.distinct(), QUOTES_BY_DAY)
+        if days:
+            touched = read_table(spark, quotes_path, schema=QUOTES_BY_DAY).where(on_dates("bar_date", days))
+            bars = hourly_bars(touched).withColumn("bar_date", F.to_date("hour_start"))
+            overwrite_partitions(bars, bars_path, ["bar_date"], observe=False)
 
     return write
 
@@ -134,15 +144,9 @@ def bars_batch_writer(bars_path: str):
 def stream_hourly_bars(spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet",
                        files_per_batch: int = 1) -> DataFrame:
     """Streams raw files into hourly bars at ``root``/hourly_bars and returns them."""
-    bars = hourly_bars(quote_stream(spark, folder, file_glob, files_per_batch))
-    query = (
-        bars.writeStream.outputMode("update")
-        .foreachBatch(bars_batch_writer(f"{root}/hourly_bars"))
-        .option("checkpointLocation", f"{root}/_checkpoints/hourly_bars")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    checkpoint = f"{root}/_checkpoints/hourly_bars"
+    writer = bars_batch_writer(f"{root}/quotes_by_day", f"{root}/hourly_bars", f"{checkpoint}/staged")
+    run_available(quote_stream(spark, folder, file_glob, files_per_batch), writer, checkpoint)
     stored = read_table(spark, f"{root}/hourly_bars")
     return stored.select("id", "hour_start", "open", "high", "low", "close", "quotes")
 

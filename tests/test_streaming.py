@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratum.market_schema import SILVER_COLUMNS
 from stratum.plans.silver import clean_quotes
-from stratum.streaming.quotes import stream_daily_cap, stream_hourly_bars, stream_silver
+from stratum.streaming import partitions
+from stratum.streaming.quotes import silver_batch_writer, stream_daily_cap, stream_hourly_bars, stream_silver
 from tests.frames import compare
 
 
@@ -40,6 +42,26 @@ def test_stream_silver_with_restart_equals_batch(spark, sf0001, scratch):
     assert not compare(final, clean_quotes(raw).toPandas())
 
 
+def test_replay_after_a_stop_between_delete_and_write_loses_no_row(spark, sf0001, scratch, monkeypatch):
+    raw = spark.read.parquet(f"{sf0001}/raw_quotes.parquet")
+    half = F.pmod(F.xxhash64(*raw.columns), F.lit(2))
+    write = silver_batch_writer(f"{scratch}/silver", f"{scratch}/staged")
+    write(raw.where(half == 0), 0)
+
+    def stop_half_way(rows, path, partition_by, observe):
+        lost = next(name for name in os.listdir(path) if name.startswith("ingestion_date="))
+        os.rename(f"{path}/{lost}", f"{scratch}/{lost}")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(partitions, "overwrite_partitions", stop_half_way)
+        with pytest.raises(RuntimeError, match="stopped"):
+            write(raw.where(half == 1), 1)
+    write(raw.where(half == 1), 1)
+    final = spark.read.parquet(f"{scratch}/silver").select(*SILVER_COLUMNS).toPandas()
+    assert not compare(final, clean_quotes(raw).toPandas())
+
+
 def test_stream_daily_cap_equals_batch(spark, sf0001, scratch):
     raw = _split_files(spark, sf0001, f"{scratch}/parts")
     inbox = f"{scratch}/inbox"
