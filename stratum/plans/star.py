@@ -177,11 +177,14 @@ def load_gold(spark: SparkSession, silver: DataFrame, root: str) -> GoldLoad:
     return GoldLoad(coin.rows_written, date.rows_written, written, pending)
 
 
-def load_fact(spark: SparkSession, silver: DataFrame, fact_path: str) -> tuple[int, list]:
-    """Appends fact rows for the cleaned dates the fact table lacks; returns rows written and those dates."""
+def load_fact(spark: SparkSession, silver: DataFrame, fact_path: str, dated: DataFrame | None = None) -> tuple[int, list]:
+    """Appends fact rows for the cleaned dates the fact table lacks; returns rows written and those dates.
+
+    ``dated`` has the same dates as ``silver``; give it where it is cheaper to read, as raw rows are than cleaned ones.
+    """
     stored = read_table(spark, fact_path, schema=FACT_SCHEMA)
     done = set() if stored is None else set(batch_values(stored, "ingestion_date"))
-    pending = sorted(set(batch_values(silver, "ingestion_date")) - done)
+    pending = sorted(set(batch_values(silver if dated is None else dated, "ingestion_date")) - done)
     if not pending:
         return 0, []
     rows = build_fact(silver.where(F.col("ingestion_date").isin(pending)))
@@ -223,7 +226,7 @@ def build_dim_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends fact rows for every pending date into a new fact table and reads it back."""
     path = f"{new_run_dir(spark, 'gold')}/fact_prices"
-    load_fact(spark, cleaned_from_landed(spark, data_dir), path)
+    load_fact(spark, cleaned_from_landed(spark, data_dir), path, read_landed(spark, data_dir, "raw_quotes"))
     return read_table(spark, path, schema=FACT_SCHEMA)
 
 
