@@ -8,8 +8,8 @@ next arrival is later than every register's first, which ends the work early.
 Registers are cut into bands.  Documents that agree on a band form a bucket, and each is compared with the bucket's most
 connected member by the exact Jaccard similarity of the shingle sets.  Those that fail lead finer buckets in two more
 passes, where two and three bands must agree, and are compared with all that they meet there.  A bucket of n copies
-therefore costs n comparisons, never n squared, and equal texts are one document from the start.  What can be
-missed is a link between two documents that are both unlike the leaders of every bucket they share.
+therefore costs n comparisons, never n squared, and equal texts are one document from the start.  At last, where a bucket still
+holds several classes, all its pairs of different classes are compared, so that no bucket hides a link between classes.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ BANDS = 25
 BAND_REGISTERS = 5
 #: How many neighbouring bands must agree in each pass.
 WIDTHS = (1, 2, 3)
+#: Members of a bucket that are compared with as many others at a time.
+BLOCK_MEMBERS = 500
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64((1 << 48) - 1)
 
@@ -78,22 +80,42 @@ def _band_keys(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
             )
 
 
+def _shingle_sets(texts: pa.Array, words: int) -> np.ndarray:
+    parts = [
+        (shingles, rows + row)
+        for row, hashes, bounds in word_hashes(texts)
+        for shingles, rows in [shingle_hashes(hashes, bounds, words)]
+    ]
+    return _weighted_sets(*(np.concatenate(x) for x in zip(*parts)))[0]
+
+
 def jaccard(left: pa.Array, right: pa.Array, words: int) -> np.ndarray:
     """Similarity of the shingle sets of each pair of texts; 0 for a pair where either has no word."""
-    sets = []
-    for texts in (left, right):
-        parts = [
-            (shingles, rows + row)
-            for row, hashes, bounds in word_hashes(texts)
-            for shingles, rows in [shingle_hashes(hashes, bounds, words)]
-        ]
-        sets.append(_weighted_sets(*(np.concatenate(x) for x in zip(*parts)))[0])
+    sets = [_shingle_sets(texts, words) for texts in (left, right)]
     count = [np.bincount((x >> np.uint64(48)).astype(np.int64), minlength=len(left)) for x in sets]
     both = np.intersect1d(*sets, assume_unique=True)
     shared = np.bincount((both >> np.uint64(48)).astype(np.int64), minlength=len(left))
     return shared / np.maximum(count[0] + count[1] - shared, 1)
 
 
+def jaccard_grid(left: pa.Array, right: pa.Array, words: int) -> np.ndarray:
+    """Similarity of the shingle sets of every text in ``left`` with every one in ``right``."""
+    sets = [_shingle_sets(texts, words) for texts in (left, right)]
+    rows = [(x >> np.uint64(48)).astype(np.int64) for x in sets]
+    count = [np.bincount(row, minlength=len(texts)) for row, texts in zip(rows, (left, right))]
+    common = np.intersect1d(*(x & _LOW for x in sets))
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for k in range(0, len(common), 4096):
+        part, held = common[k : k + 4096], []
+        for x, row, texts in zip(sets, rows, (left, right)):
+            place = np.minimum(np.searchsorted(part, x & _LOW), len(part) - 1)
+            hit = part[place] == x & _LOW
+            held.append(np.zeros((len(texts), len(part)), np.float32))
+            held[-1][row[hit], place[hit]] = 1
+        shared += held[0] @ held[1].T
+    return shared.astype(np.float64) / np.maximum(count[0][:, None] + count[1] - shared, 1)
+
+
 def _compare(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(0, len(batch), 64):
@@ -113,6 +135,48 @@ def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
     ).select("id", "leader").join(links, ["id", "leader"], "left_anti")
 
 
+def _cells(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """(bucket, block, chunk, id, class, other): what to compare where a bucket holds several classes of ``links``.
+
+    Two members of different classes are never both in the bucket's largest class.  So the members outside it, in chunks, meet
+    all members, in blocks, and each pair of a block and a chunk is a group of bounded size.
+    """
+    classes = connected_components(links, "id", "leader").select(F.col("vertex").alias("id"), "component")
+    members = candidates.join(classes, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("class"), F.explode("bands").alias("bucket")
+    )
+    # Of two members, one was the leader and has met the other.
+    mixed = members.groupBy("bucket", "class").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "class")).alias("most"), F.sum("count").alias("size")
+    ).where("size > 2 AND size > most.count").select(
+        "bucket", F.col("most.class").alias("largest"), F.ceil(F.col("size") / BLOCK_MEMBERS).alias("blocks"),
+        F.ceil((F.col("size") - F.col("most.count")) / BLOCK_MEMBERS).alias("chunks"),
+    )
+    members = members.join(mixed, "bucket").checkpoint()
+
+    def dealt(rows: DataFrame, one: str, every: str, other: bool) -> DataFrame:
+        return rows.select(
+            "bucket", "id", "class", F.lit(other).alias("other"), F.expr(f"pmod(xxhash64(id), {one}s)").alias(one),
+            F.explode(F.expr(f"sequence(0, {every}s - 1)")).alias(every),
+        )
+
+    return dealt(members, "block", "chunk", False).unionByName(dealt(members.where("class <> largest"), "chunk", "block", True))
+
+
+def _joining_links(cell: pa.Table, words: int, similarity: float) -> pa.Table:
+    """A link (id, leader) for each two classes that near duplicates in the cell join."""
+    other = cell.column("other").to_numpy()
+    classes = cell.column("class").combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    sides = [np.flatnonzero(~other), np.flatnonzero(other)]
+    alike = jaccard_grid(*(cell.column("text").take(pa.array(side)).combine_chunks() for side in sides), words) >= similarity
+    left, right = (side[k] for side, k in zip(sides, np.nonzero(alike)))
+    low, high = np.minimum(classes[left], classes[right]), np.maximum(classes[left], classes[right])
+    apart = np.flatnonzero(low != high)
+    first = apart[np.unique(low[apart] * len(cell) + high[apart], return_index=True)[1]]
+    ids = cell.column("id")
+    return pa.table({"id": ids.take(pa.array(left[first])), "leader": ids.take(pa.array(right[first]))})
+
+
 def _links(texts: DataFrame, sketches: DataFrame, words: int, similarity: float) -> DataFrame:
     """Links (id, leader) between near duplicates among ``sketches`` (id, bands)."""
     bands = sketches.select("id", F.explode("bands").alias("band"))
@@ -142,12 +206,16 @@ def _links(texts: DataFrame, sketches: DataFrame, words: int, similarity: float)
         )
         found = found.unionByName(links)
         if width == WIDTHS[-1]:
-            return found
+            break
         # Those still apart from a leader lead the next buckets, where they meet the documents most like them.
         apart = _apart(pairs, found).select("id").distinct().withColumn("apart", F.lit(True))
         candidates = candidates.join(apart, "id", "left").select(
             "id", "bands", F.when(F.col("apart"), F.xxhash64("id") % 1000 - 10**6).otherwise(F.abs("rank")).alias("rank")
         )
+    joining = _cells(candidates, found).join(texts, "id").groupBy("bucket", "block", "chunk").applyInArrow(
+        lambda cell: _joining_links(cell, words, similarity), found.schema
+    )
+    return found.unionByName(joining.distinct().checkpoint())
 
 
 def _type(df: DataFrame, column: str, name: str | None = None) -> str:
@@ -166,6 +234,7 @@ def near_duplicate_classes(
     Equal texts always share a class.  NULL and empty texts are equal; other texts without a word match
     only equal ones.  Repeated rows count once, an id with several texts has the class of the one that was first seen
     with the smallest id, and rows without an id are left out.  ``links`` counts the links found at the document's text; those between equal texts do not count.
+    Within a class not all links are looked for.
     Other columns are not read.
     """
     shared_dir(docs.sparkSession)

@@ -57,6 +57,19 @@ def test_near_duplicate_classes_match_all_pairs(spark, texts):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_found_among_documents_that_share_a_passage(spark):
+    # Pairs differ in fewer words than documents of different pairs, which all fall just short of the limit.
+    shared, texts = sentence(700, 172), []
+    for k in range(150):
+        own = sentence(1000 + k, 17)
+        texts += [f"{shared} {own} {sentence(2000 + 2 * k + copy, 10)}" for copy in range(2)]
+    sets = [set(zip(*[t.split()[k:] for k in range(5)])) for t in texts]
+    alike = {(i, j) for j in range(len(texts)) for i in range(j) if len(sets[i] & sets[j]) / len(sets[i] | sets[j]) >= 0.8}
+    assert alike == {(i, i + 1) for i in range(0, len(texts), 2)}
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_leaks_are_found_in_any_order(spark, texts):
     item = sentence(900, 40)
     words = item.split()
