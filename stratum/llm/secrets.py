@@ -26,7 +26,11 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\.[A-Za-z0-9_-]+){0,2}(?:\r?\n[A-Za-z0-9+/]{16,})*=*")
+#: A short last line can belong to the block or be the next word of the text.
+ENCODED = re.compile(
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\.[A-Za-z0-9_-]+){0,2}(?:\r?\n[A-Za-z0-9+/]{16,})*"
+    r"(?P<last>\r?\n[A-Za-z0-9+/]{1,15}(?![A-Za-z0-9+/_-]))?=*"
+)
 
 
 def _der_lengths_fit(data: bytes, depth: int = 0) -> bool:
@@ -86,22 +90,26 @@ def _is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def _key_kinds(found: str) -> list[str]:
+    forms = [_decoded(found)]
+    if re.fullmatch(r"[0-9a-fA-F]+", found) and len(found) % 2 == 0:
+        forms.append(bytes.fromhex(found))
+    return ["der_key" if _is_der_key(data) else "ssh_key" for data in forms if _is_der_key(data) or _is_ssh_key(data)]
+
+
 def structural_spans(text: str) -> Iterator[tuple[int, str, int]]:
     """(start, kind, end) of encoded keys and signed tokens."""
     for m in ENCODED.finditer(text):
-        found = m[0]
-        if "." in found:
-            if _is_signed_token(found):
-                yield m.start(), "signed_token", m.end()
+        ends = [m.end()] if m["last"] is None else [m.end(), m.start("last")]
+        if "." in m[0]:
+            if _is_signed_token(text[m.start() : ends[-1]]):
+                yield m.start(), "signed_token", ends[-1]
             continue
-        forms = [_decoded(found)]
-        if re.fullmatch(r"[0-9a-fA-F]+", found) and len(found) % 2 == 0:
-            forms.append(bytes.fromhex(found))
-        for data in forms:
-            if _is_der_key(data):
-                yield m.start(), "der_key", m.end()
-            elif _is_ssh_key(data):
-                yield m.start(), "ssh_key", m.end()
+        for end in ends:
+            kinds = _key_kinds(text[m.start() : end])
+            yield from ((m.start(), kind, end) for kind in kinds)
+            if kinds:
+                break
 
 
 def form_spans(text: str) -> Iterator[tuple[int, str, int]]:

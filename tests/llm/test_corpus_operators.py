@@ -191,3 +191,15 @@ def test_secrets_need_form_or_structure(spark):
     texts = ["\U0001f600 Password = 'abcd1234'", "api-key: abcdefgh token=short", "AKIA" + "A1" * 8, "f" * 40, token, key, part(bytes(range(48))), None, ""]
     found = [r["spans"] for r in secrets.find_secrets(documents(spark, texts)).orderBy("doc_id").collect()]
     assert found == ["assign:2:22", "", "access:0:20", "hex:0:40", f"signed_token:0:{len(token)}", f"der_key:0:{len(key)}", "", "", ""]
+
+
+def test_keys_are_found_whatever_their_last_line():
+    # Made-up keys of zeros, in lines of 64 characters.
+    for size in range(200, 250):
+        body = b"\x02\x01\x00\x04\x81" + bytes([size]) + bytes(size)
+        data = b"\x30\x82" + len(body).to_bytes(2) + body
+        encoded = base64.b64encode(data).decode()
+        key = "\n".join(encoded[k : k + 64] for k in range(0, len(encoded), 64))
+        for after in ("\n-----END PRIVATE KEY-----", "\nend", ""):
+            text = f"-----BEGIN PRIVATE KEY-----\n{key}{after}"
+            assert list(secrets.structural_spans(text)) == [(28, "der_key", 28 + len(key))]
