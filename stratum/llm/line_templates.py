@@ -3,7 +3,8 @@
 Lines go down a tree of fixed depth, as log messages do: first by their number of words, then by their leading words,
 where words with a digit count as variable.  In a leaf, a word that enough of its lines have in the same place is
 constant; the others are variable fields.  What is left of a line is its template.  Lines whose template occurs in many
-documents are dropped from all of them but the one with the smallest id.
+documents are dropped from all of them but the one with the smallest id.  A long line does not recur by chance, so it is
+dropped as soon as a second document has the very same one.
 
 All of it is column functions, aggregations and joins on hashes.  Equal lines are counted before they are looked into, so
 a line that a third of all documents have is one row from there on.
@@ -19,6 +20,8 @@ from stratum.session import shared_dir, stored
 LEADING_WORDS = 3
 #: Shorter lines can recur by chance and are never dropped.
 SHORTEST_LINE = 4
+#: A line of more words is a passage, which recurs once two documents have it.
+LONGEST_SHORT_LINE = 50
 #: A template must keep at least this share of a line's words.
 CONSTANT_SHARE = 0.6
 
@@ -30,6 +33,7 @@ def _variable(word: Column) -> Column:
 def recurring_lines(docs: DataFrame, min_docs: int = 10, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, lines): hashes of the lines to drop from each document, because ``min_docs`` documents have their template.
 
+    An equal line of over LONGEST_SHORT_LINE words is dropped from two documents on.
     The document with the smallest id keeps its lines.  Lines are separated by line feeds, words by white space.
     """
     shared_dir(docs.sparkSession)
@@ -41,6 +45,9 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, id_column: str = "doc_i
         .where(F.size("words") >= SHORTEST_LINE)
         .withColumn("leaf", F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, LEADING_WORDS), _variable)))
     )
+    passages = lines.where(F.size("words") > LONGEST_SHORT_LINE).select("id", "line_key").checkpoint()
+    repeated = passages.groupBy("line_key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = passages.join(repeated, "line_key").where("id <> first").select("id", "line_key")
     leaves = stored(lines.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "leaves")
     lines = lines.join(leaves, "leaf").withColumn("words", F.transform("words", _variable)).checkpoint()
 
@@ -58,7 +65,8 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, id_column: str = "doc_i
     recurring = found.select("template", "id").distinct().groupBy("template").agg(
         F.count("*").alias("docs"), F.min("id").alias("first")
     ).where(F.col("docs") >= min_docs)
-    return found.join(recurring, "template").where("id <> first").groupBy("id").agg(F.collect_set("line_key").alias("lines")).select(
+    dropped = found.join(recurring, "template").where("id <> first").select("id", "line_key").unionByName(copies)
+    return dropped.groupBy("id").agg(F.collect_set("line_key").alias("lines")).select(
         F.col("id").alias(id_column), "lines"
     )
 

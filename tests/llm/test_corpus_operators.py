@@ -162,12 +162,21 @@ def test_recurring_lines_go_from_all_but_one(spark, texts):
     lined = [i for i, t in enumerate(texts) if t and "all rights" in t]
     assert [found[i]["dropped"] for i in lined] == [0] + [1] * 11
     for i, text in enumerate(texts):
+        if i in (32, 33):
+            text = ""  # A copy of one long line.
         if i in lined[1:]:
             text = "\n".join(line for line in text.split("\n") if "all rights" not in line)
         assert found[i]["text"] == text
     assert line_templates.without_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_long_passages_recur_from_two_documents_on(spark):
+    passage, short = sentence(800, 51), sentence(801, 50)
+    docs = documents(spark, [f"{sentence(810 + k, 30)}\n{passage}\n{short}" for k in range(2)])
+    found = [r["text"] for r in line_templates.without_recurring_lines(docs).orderBy("doc_id").collect()]
+    assert found == [f"{sentence(810, 30)}\n{passage}\n{short}", f"{sentence(811, 30)}\n{short}"]
+
+
 def test_outliers_and_statistics(spark, texts):
     texts = [*texts, *[sentence(k, 70) for k in range(300, 420)], *[" ".join(w + "$$$" for w in sentence(k, 70).split()) for k in range(3)], "a b c a b c a b c\na\na\n\n"]
     found = {r["doc_id"]: r for r in outliers.judge_texts(documents(spark, texts)).collect()}
