@@ -3,7 +3,7 @@
 Each page's elements are hashed with all they contain.  A subtree that occurs on many pages of a host is part of the
 site's template, and its text goes.  Elements that say what they are (navigation, footers, adverts, comments and the like, by tag,
 role or class) go too, so that hosts with few pages are handled as well.  If a page marks its article, only that is kept,
-and the article's own paragraphs and headings are never taken for a template: copies of an article recur as well.
+and nothing in the article is taken for a template: its cells and list items, and copies of it, recur as well.
 
 Pages are parsed twice, once to count subtrees and once to extract, rather than storing every parsed page in between.
 """
@@ -24,6 +24,10 @@ from stratum.session import shared_dir
 
 #: Pages of a host on which a subtree must occur to count as its template.
 MIN_PAGES = 5
+#: And the share of the host's pages: on a large host, a few pages have the same words by chance.
+MIN_SHARE = 0.1
+#: Stands for the page itself among its subtrees.
+_PAGE = 0
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
@@ -38,7 +42,6 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 #: Elements, and words in classes, ids and roles, that mark what is not main text.
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog head".split())
 ASIDE_WORDS = frozenset(
@@ -55,7 +58,6 @@ class _Element:
     aside: bool
     main: bool
     parts: list[bytes] = field(default_factory=list)
-    prose: bool = False
     text: bool = False
     key: int = 0
 
@@ -79,7 +81,6 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, list[_Element]]]]
             digest = hashlib.blake2b(b"\0".join([element.tag.encode(), *element.parts]), digest_size=8).digest()
             element.key = int.from_bytes(digest, signed=True)
             stack[-1].parts.append(digest)
-            stack[-1].prose |= element.prose
             stack[-1].text |= element.text
 
     at = 0
@@ -104,8 +105,9 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, list[_Element]]]]
             continue
         names = set(re.split(r"[^a-z0-9]+", " ".join(NAMES.findall(token["attributes"])).lower())) if token["attributes"] else set()
         main = stack[-1].main or tag in ("article", "main") or not names.isdisjoint(MAIN_WORDS)
-        aside = stack[-1].aside or tag in ASIDE_TAGS or not names.isdisjoint(ASIDE_WORDS) or tag == "header" and not main
-        stack.append(_Element(tag, aside, main, prose=tag in PROSE))
+        named = not names.isdisjoint(ASIDE_WORDS)
+        aside = stack[-1].aside or tag in ASIDE_TAGS or named or tag == "header" and not main
+        stack.append(_Element(tag, aside, main))
         elements.append(stack[-1])
     if at < len(html):
         words.append(unescape(html[at:]))
@@ -116,7 +118,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, list[_Element]]]]
 
 def _template_keys(html: str | None) -> set[int]:
     """Hashes of the subtrees that could belong to the site's template."""
-    return {e.key for e in _parse(html or "")[0] if e.text and not (e.main and not e.aside and e.prose)}
+    return {e.key for e in _parse(html or "")[0] if e.text and (e.aside or not e.main)}
 
 
 def main_text(html: str | None, template: set[int]) -> str:
@@ -124,7 +126,7 @@ def main_text(html: str | None, template: set[int]) -> str:
     blocks = [
         (text, around[-1].main) for text, around in _parse(html or "")[1]
         if not around[-1].aside
-        and not any(e.key in template and not (e.main and e.prose) for e in around)
+        and not any(e.key in template and not e.main for e in around)
     ]
     marked = any(main for _, main in blocks)
     return " ".join(text for text, main in blocks if main or not marked)
@@ -137,8 +139,9 @@ def extract_main_text(
     """(id, url, text) of every row.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined in page order by
-    one space.  NULL and empty html gives an empty text, and markup that breaks off is read as far as it goes.  Pages
-    without a host in their url share one.  Rows that repeat an id count as one page of their host and are each returned.
+    one space.  A subtree is the site's template if ``min_pages`` pages and MIN_SHARE of all pages of the host have it, where
+    pages with the same body count once.  NULL and empty html gives an empty text, and markup that breaks off is read as far as it goes.  Pages
+    without a host in their url share one.  Repeated rows are each returned.
     Other columns are not read.
     """
     shared_dir(pages.sparkSession)
@@ -147,18 +150,23 @@ def extract_main_text(
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [list(_template_keys(html.as_py())) for html in batch.column("html")]
+            keys = [[_PAGE, *_template_keys(html.as_py())] for html in batch.column("html")]
             rows = pa.array([row for row, found in enumerate(keys) for _ in found], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(rows), batch.column("host").take(rows), pa.array([k for found in keys for k in found], pa.int64())],
-                ["id", "host", "subtree"],
+                [batch.column("page").take(rows), batch.column("host").take(rows), pa.array([k for found in keys for k in found], pa.int64())],
+                ["page", "host", "subtree"],
             )
 
-    found = pages.select(F.col(id_column).alias("id"), F.xxhash64(host).alias("host"), F.col(html_column).alias("html")).mapInArrow(
-        subtrees, f"id {id_type}, host bigint, subtree bigint"
+    source = pages.select(
+        F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"), F.xxhash64(host).alias("host"),
+    ).withColumn("page", F.expr("xxhash64(host, substring(html, greatest(1, regexp_instr(html, '(?i)<body'))))"))
+    found = source.select("page", "host", "html").mapInArrow(
+        subtrees, "page bigint, host bigint, subtree bigint"
     ).distinct().checkpoint()
-    recurring = found.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    templates = found.join(recurring, ["host", "subtree"]).groupBy("id").agg(F.collect_set("subtree").alias("template"))
+    counts = found.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    sizes = counts.where(F.col("subtree") == _PAGE).select("host", F.col("pages").alias("all_pages"))
+    recurring = counts.where(F.col("subtree") != _PAGE).join(sizes, "host").where(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
+    templates = found.join(recurring, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,8 +178,7 @@ def extract_main_text(
                 [batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], [id_column, url_column, "text"]
             )
 
-    source = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
-    return source.join(templates, "id", "left").select("id", "url", "html", "template").mapInArrow(
+    return source.join(templates, "page", "left").select("id", "url", "html", "template").mapInArrow(
         extract, f"{id_column} {id_type}, {url_column} string, text string"
     )
 

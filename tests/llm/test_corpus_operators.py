@@ -130,6 +130,19 @@ def test_main_text_drops_what_the_site_repeats(spark):
     assert found == {**{i: f"T{i} & more text {i} goeson" for i in range(8)}, 8: "", 9: "", 10: "kept <b>"}
 
 
+def test_main_text_keeps_what_articles_and_copied_pages_repeat(spark):
+    article = "<body><article><p>text {}</p><ul><li>Yes</li></ul><table><tr><td>2021</td></tr></table></article></body>"
+    rows = [(i, "http://a.example/x", article.format(i)) for i in range(6)]
+    rows += [(i, "http://b.example/x", f"<head><meta content={i}></head><body><div>one page</div></body>") for i in range(6, 12)]
+    # Five of 100 pages have the same cell, and all have the same line at the end.
+    rows += [(i, "http://c.example/x", f"<body><div>page {i}</div><div>{'Total' if i < 17 else i}</div><div>end</div></body>") for i in range(12, 112)]
+    found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert found == {
+        **{i: f"text {i} Yes 2021" for i in range(6)}, **{i: "one page" for i in range(6, 12)},
+        **{i: f"page {i} {'Total' if i < 17 else i}" for i in range(12, 112)},
+    }
+
+
 def test_shards_are_even_and_keep_copies_together(spark, texts):
     texts = [*texts * 4, *["copy of one text"] * 300]
     rows = sharding.shard(documents(spark, texts), 4).collect()
