@@ -42,6 +42,10 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Elements that a head can hold; any other begins the body.
+HEAD_TAGS = frozenset("head base basefont bgsound link meta".split())
+#: Elements around the whole text, whose classes tell what else the page has.
+OUTER_TAGS = frozenset("html body main article".split())
 #: Elements, and words in classes, ids and roles, that mark what is not main text.
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog head".split())
 ASIDE_WORDS = frozenset(
@@ -83,12 +87,20 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, list[_Element]]]]
             stack[-1].parts.append(digest)
             stack[-1].text |= element.text
 
+    def leave_head() -> None:
+        if stack[-1].tag == "head":
+            close(len(stack) - 1)
+
     at = 0
     for token in TOKEN.finditer(html):
         if token.start() > at:
             words.append(unescape(html[at : token.start()]))
+            if not words[-1].isspace():
+                leave_head()
         at = token.end()
         tag = (token["tag"] or "").lower()
+        if tag and not token["end"] and tag not in HEAD_TAGS:
+            leave_head()
         if tag == "br":
             words.append(" ")
         if tag not in BLOCKS:
@@ -105,12 +117,13 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, list[_Element]]]]
             continue
         names = set(re.split(r"[^a-z0-9]+", " ".join(NAMES.findall(token["attributes"])).lower())) if token["attributes"] else set()
         main = stack[-1].main or tag in ("article", "main") or not names.isdisjoint(MAIN_WORDS)
-        named = not names.isdisjoint(ASIDE_WORDS)
+        named = tag not in OUTER_TAGS and not names.isdisjoint(ASIDE_WORDS)
         aside = stack[-1].aside or tag in ASIDE_TAGS or named or tag == "header" and not main
         stack.append(_Element(tag, aside, main))
         elements.append(stack[-1])
     if at < len(html):
         words.append(unescape(html[at:]))
+        leave_head()
     flush()
     close(1)
     return elements, blocks

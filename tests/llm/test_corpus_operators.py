@@ -143,6 +143,14 @@ def test_main_text_keeps_what_articles_and_copied_pages_repeat(spark):
     }
 
 
+@pytest.mark.parametrize("html", [
+    '<body class="has-sidebar"><p>kept</p></body>', '<article class="post comments-open"><p>kept</p></article>',
+    "<html><head><title>t</title><meta name=a><body><p>kept</p>", "<head><title>t</title><p>kept</p>", "<head><link href=a> <b>kept</b>",
+])
+def test_main_text_of_pages_with_marked_or_unclosed_outer_elements(html):
+    assert main_text.main_text(html, set()) == "kept"
+
+
 def test_shards_are_even_and_keep_copies_together(spark, texts):
     texts = [*texts * 4, *["copy of one text"] * 300]
     rows = sharding.shard(documents(spark, texts), 4).collect()
