@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.words import mix, shingle_hashes, word_hashes
@@ -185,7 +185,7 @@ def _links(texts: DataFrame, sketches: DataFrame, words: int, similarity: float)
     ranks = bands.join(shared, "band").groupBy("id").agg((-F.count("*")).alias("rank"))
     candidates = sketches.join(ranks, "id").select("id", "bands", F.col("rank").cast("long").alias("rank")).checkpoint()
     # Every comparison below reads these texts, which are few beside all documents.
-    texts = texts.join(stored(candidates.select("id"), "candidates"), "id", "left_semi").checkpoint()
+    texts = texts.join(stored(candidates.select("id"), "candidates"), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
     schema = f"{_type(texts, 'id')}, {_type(texts, 'id', 'leader')}, similarity double"
     found = texts.select("id", F.col("id").alias("leader")).limit(0)
     for width in WIDTHS:
@@ -222,6 +222,37 @@ def _type(df: DataFrame, column: str, name: str | None = None) -> str:
     return f"{name or column} {df.schema[column].dataType.simpleString()}"
 
 
+def _text_key(text: str) -> Column:
+    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
+
+
+def _text_classes(source: DataFrame, words: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """(id, text_key) of all rows of ``source`` (id, text), and (text_key, first_id, class_id, class_key, links) of each text.
+
+    ``class_id`` and ``class_key`` are the smallest id of the text's class and the text that has it.
+    """
+    shared_dir(source.sparkSession)
+    sketches = (
+        source.select("id", _text_key("text").alias("text_key"), "text")
+        .mapInArrow(lambda batches: _band_keys(batches, words), f"{_type(source, 'id')}, text_key binary, bands array<bigint>")
+        .checkpoint()
+    )
+    first = sketches.groupBy("text_key").agg(F.min("id").alias("first_id")).checkpoint()
+    distinct = sketches.select(F.col("text_key").alias("id"), "bands").dropDuplicates(["id"])
+    links = _links(source.select(_text_key("text").alias("id"), "text"), distinct, words, similarity)
+    counted = links.select(F.explode(F.array("id", "leader")).alias("text_key")).groupBy("text_key").agg(F.count("*").alias("links"))
+    linked = connected_components(links, "id", "leader").withColumnRenamed("vertex", "text_key").join(counted, "text_key").join(
+        first, "text_key"
+    )
+    # Texts that only rows without an id have come last.
+    heads = linked.groupBy("component").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "text_key")).alias("head"))
+    linked = linked.join(heads, "component").select("text_key", "head", "links")
+    return sketches.select("id", "text_key"), first.join(linked, "text_key", "left").select(
+        "text_key", "first_id", F.when(F.col("head").isNull(), F.col("first_id")).otherwise(F.col("head.first_id")).alias("class_id"),
+        F.coalesce("head.text_key", "text_key").alias("class_key"), F.coalesce("links", F.lit(0)).alias("links"),
+    )
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
@@ -237,41 +268,27 @@ def near_duplicate_classes(
     Within a class not all links are looked for.
     Other columns are not read.
     """
-    shared_dir(docs.sparkSession)
-    source = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).where(
-        "id IS NOT NULL"
-    )
-    sketches = (
-        source.select("id", F.md5(F.col("text").cast("binary")).alias("text_key"), "text")
-        .mapInArrow(lambda batches: _band_keys(batches, words), f"{_type(source, 'id')}, text_key string, bands array<bigint>")
-        .checkpoint()
-    )
-    first = sketches.groupBy("text_key").agg(F.min("id").alias("first_id"))
-    same = sketches.select("id", "text_key").join(first, "text_key").select("id", "first_id").distinct().checkpoint()
-    # One document for each text; should its id have other texts too, one of them.
-    distinct = sketches.join(first.withColumnRenamed("first_id", "id"), ["text_key", "id"], "left_semi").dropDuplicates(["id"])
-    links = _links(source, distinct, words, similarity)
-    classes = connected_components(links, "id", "leader")
-    counted = links.select(F.explode(F.array("id", "leader")).alias("first_id")).groupBy("first_id").agg(
-        F.count("*").alias("links")
-    )
-    return (
-        same.groupBy("id").agg(F.min("first_id").alias("first_id"))
-        .join(counted, "first_id", "left")
-        .join(classes.withColumnRenamed("vertex", "first_id"), "first_id", "left")
-        .select(
-            F.col("id").alias(id_column),
-            F.coalesce("component", "first_id").alias("class_id"),
-            F.coalesce("links", F.lit(0)).alias("links"),
-        )
-    )
+    source = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    rows, classes = _text_classes(source.where("id IS NOT NULL"), words, similarity)
+    return rows.join(classes, "text_key").groupBy("id").agg(
+        F.min(F.struct("first_id", "text_key", "class_id", "links")).alias("of")
+    ).select(F.col("id").alias(id_column), "of.class_id", "of.links")
 
 
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate class, that with the smallest id; no id occurs twice."""
-    classes = near_duplicate_classes(docs, id_column, text_column)
-    kept = classes.where(F.col("class_id") == F.col(id_column)).select(id_column)
-    return docs.join(kept, id_column, "left_semi").dropDuplicates([id_column]).select(*docs.columns)
+    """``docs`` with one row of each class of near-duplicate texts, that with the smallest id.
+
+    Different texts that share an id are judged each for itself.  A row without an id is kept only if no row of its
+    class has one.
+    """
+    source = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    classes = _text_classes(source, 5, 0.8)[1].where("class_key = text_key")
+    # Text and id in one value, so that copies of a text with different ids do not meet in one task.
+    row = lambda text_key, id_name: F.concat_ws("/", F.hex(text_key), F.col(id_name).cast("string")).alias("_row")
+    kept = classes.select(row(F.col("text_key"), "first_id"))
+    return docs.withColumn("_row", row(_text_key(text_column), id_column)).join(kept, "_row", "left_semi").dropDuplicates(
+        ["_row"]
+    ).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

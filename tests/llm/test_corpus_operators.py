@@ -70,6 +70,14 @@ def test_near_copies_are_found_among_documents_that_share_a_passage(spark):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_rows_with_missing_or_shared_ids_stay_unless_they_are_copies(spark):
+    a, b, c, d, e = (sentence(600 + k, 60) for k in range(5))
+    rows = [(1, a), (1, b), (2, f"{b} end"), (None, c), (None, c), (None, f"{a} end"), (None, d), (3, d), (3, e), (4, e)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = Counter((r["doc_id"], r["text"]) for r in near_duplicates.without_near_duplicates(docs).collect())
+    assert found == Counter([(1, a), (1, b), (None, c), (3, d), (3, e)])
+
+
 def test_leaks_are_found_in_any_order(spark, texts):
     item = sentence(900, 40)
     words = item.split()
