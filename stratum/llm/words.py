@@ -48,6 +48,16 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Slices of (first row, the texts' UTF-8 bytes end to end, where each text begins, with an end entry); NULL is empty."""
+    raw, offsets = _bytes_of(texts)
+    row = 0
+    while row < len(texts):
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        yield row, raw[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
+        row = end
+
+
 def word_hashes(
     texts: pa.Array, separators: np.ndarray = WHITE_SPACE
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
