@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.words import mix, text_slices
+from stratum.session import stored
 
 #: What each filter removes, in terms of the measures below and ``copied``.
 FILTERS = {
@@ -136,9 +137,10 @@ def filter_combinations(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
     *by_text, by_copy = FILTERS.values()
     failed = " + ".join(f"int({fails}) * {1 << k}" for k, fails in enumerate(by_text))
-    rows = measured(docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), "text")).select(
+    verdicts = measured(docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), "text")).select(
         "doc_id", "part", "text_key", F.expr(failed).alias("failed")
-    ).join(marks, "doc_id", "left").fillna(0, ["good", "toxic"])
+    )
+    rows = stored(verdicts, "filter-verdicts").join(marks, "doc_id", "left").fillna(0, ["good", "toxic"])
     # What is no text's first document is a copy.  So copies are counted as all less the first ones, and no group of
     # copies has to come together in one task.
     columns = ["part", "failed", "good", "toxic"]

@@ -111,6 +111,8 @@ def fit_quality(
     fitted = examples[0].unionByName(examples[1]).repartition(1).mapInArrow(
         _fit, "good binary, bad binary, weights array<double>, prior double"
     ).first()
+    if fitted is None:  # Spark runs no task over tables that it knows to be empty
+        return QualityModel()
     return QualityModel(bytes(fitted["good"]), bytes(fitted["bad"]), tuple(fitted["weights"]), fitted["prior"])
 
 
