@@ -1,20 +1,12 @@
-"""Per-batch incremental loading: which batches a target already holds, and which are pending.
+"""Which batches a table holds.
 
-A batch is a value of one or more columns (a load date, or a source and date).  A target that
-holds any row of a batch counts it as loaded; late rows for a loaded batch are not picked up.
+A batch is a value of one column, such as a load date.  A target that holds any row of a batch counts it as loaded; late rows
+for a loaded batch are not picked up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def distinct_batches(df: DataFrame, batch_cols: Sequence[str]) -> DataFrame:
-    """The set of batches present in a table."""
-    return df.select(*batch_cols).distinct()
 
 
 def batch_values(df: DataFrame, batch_col: str) -> list:
@@ -24,39 +16,3 @@ def batch_values(df: DataFrame, batch_col: str) -> list:
     """
     rows = df.select(batch_col).distinct().collect()
     return sorted((r[0] for r in rows), key=lambda value: (value is not None, value))
-
-
-def unprocessed_batches(
-    source: DataFrame, target: DataFrame | None, batch_cols: Sequence[str]
-) -> DataFrame:
-    """Rows of ``source`` whose batch has no row in ``target`` (all rows when there is no target).
-
-    The target's batch list is one row per batch, so it is broadcast into a left-anti join.
-    """
-    if target is None:
-        return source
-    done = F.broadcast(distinct_batches(target, batch_cols))
-    return source.join(done, list(batch_cols), "left_anti").select(*source.columns)
-
-
-def pending_dates(source: DataFrame, target: DataFrame | None, date_col: str) -> list:
-    """Load dates present in ``source`` and absent from ``target``.
-
-    A filter on these values (rather than an anti-join) lets the scan of a date-partitioned
-    source skip the loaded partitions.
-    """
-    src = set(batch_values(source, date_col))
-    if target is None:
-        return sorted(src)
-    return sorted(src - set(batch_values(target, date_col)))
-
-
-def reject_null_batches(df: DataFrame, batch_cols: Sequence[str]) -> DataFrame:
-    """Fails the load if any row has a NULL batch value (it would never count as loaded)."""
-    cond = None
-    for c in batch_cols:
-        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-    bad = df.where(cond).limit(1).count()
-    if bad:
-        raise ValueError(f"rows with a NULL batch column among {list(batch_cols)}")
-    return df

@@ -1,10 +1,10 @@
-"""Small relational helpers: renaming projections, key lookups against a dimension, sorting."""
+"""Small relational helpers: renaming projections, key lookups against a dimension."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,8 +22,3 @@ def lookup_key(df: DataFrame, dim: DataFrame, on: str, key: str, few_rows: bool
     """
     keys = dim.select(on, key)
     return df.join(F.broadcast(keys) if few_rows else keys, on, "left")
-
-
-def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Orders a result: NULL first ascending and last descending, as in SQL."""
-    return df.orderBy(*keys)

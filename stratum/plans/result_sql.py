@@ -17,6 +17,7 @@ FRAGMENTS = {
     "star_tables": ["cleaned_quotes", "star_tables"],
     "payload_tables": ["payload_tables"],
     "ingested_raw": ["payload_tables", "ingested_raw"],
+    "remaining_quotes": ["remaining_quotes"],
 }
 
 

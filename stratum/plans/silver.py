@@ -30,6 +30,7 @@ from stratum.operators.shares import share_of_total
 from stratum.session import ensure_utc, new_run_dir
 from stratum.sources.tables import (
     append_evolving,
+    empty_partitions,
     overwrite_partitions,
     read_landed,
     read_table,
@@ -39,12 +40,12 @@ KEY = ["id", "ingestion_date"]
 PARTITION = ["ingestion_date"]
 
 
-def surviving_quotes(raw: DataFrame) -> DataFrame:
+def surviving_quotes(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """One raw row per (id, ingestion_date), with ``last_updated`` parsed to a UTC instant."""
     parsed = raw.select(
-        *[parse_iso_utc(c).alias(c) if c == "last_updated" else F.col(c) for c in RAW_COLUMNS]
+        *[parse_iso_utc(c).alias(c) if c == "last_updated" else F.col(c) for c in columns]
     )
-    return latest_per_key(parsed, KEY, ["ingestion_ts", "last_updated"], RAW_COLUMNS)
+    return latest_per_key(parsed, KEY, ["ingestion_ts", "last_updated"], columns)
 
 
 def fill_nulls(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> DataFrame:
@@ -52,10 +53,10 @@ def fill_nulls(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> DataFr
     return df.select(*[F.coalesce(F.col(c), F.lit(value)).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def enrich(kept: DataFrame) -> DataFrame:
-    """Fills, normalizes and adds the derived columns to already deduplicated rows."""
-    filled = fill_nulls(kept.select(*RAW_COLUMNS), ZERO_FILLED).select(
-        *[normalize_symbol(c).alias(c) if c == "symbol" else F.col(c) for c in RAW_COLUMNS],
+def enrich(kept: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """Fills, normalizes and adds the derived columns to already deduplicated rows; columns in ``added`` come last."""
+    filled = fill_nulls(kept.select(*RAW_COLUMNS, *added), ZERO_FILLED).select(
+        *[normalize_symbol(c).alias(c) if c == "symbol" else F.col(c) for c in [*RAW_COLUMNS, *added]],
         price_vs_peak("current_price", "ath").alias("price_vs_ath_pct"),
         liquidity_ratio("total_volume", "market_cap").alias("volume_to_market_cap_ratio"),
     )
@@ -66,12 +67,16 @@ def enrich(kept: DataFrame) -> DataFrame:
         "volume_to_market_cap_ratio",
         "market_dominance_pct",
         classify_tier("market_cap").alias("market_cap_category"),
+        *added,
     )
 
 
-def clean_quotes(raw: DataFrame) -> DataFrame:
-    """The cleaned rows for every date present in ``raw`` (whole dates)."""
-    return enrich(surviving_quotes(raw))
+def clean_quotes(raw: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """The cleaned rows for every date present in ``raw`` (whole dates).
+
+    Columns in ``added`` are fields that the raw table gained later; they pass through from the surviving row.
+    """
+    return enrich(surviving_quotes(raw, [*RAW_COLUMNS, *added]), added)
 
 
 @dataclass
@@ -123,20 +128,10 @@ def reload_silver_dates(
     rebuilt = clean_quotes(picked)
     present = set(batch_values(picked, "ingestion_date"))
     written = overwrite_partitions(rebuilt, silver_path, PARTITION).rows_written
-    for d in dates:
-        if d not in present:
-            _empty_partition(spark, silver_path, d)
+    empty_partitions(spark, silver_path, "ingestion_date", [d for d in dates if d not in present])
     return written
 
 
-def _empty_partition(spark: SparkSession, path: str, date) -> None:
-    """Replaces a date's partition by an empty one, if the table has rows for it."""
-    table = read_table(spark, path)
-    if table is not None and not table.where(F.col("ingestion_date") == F.lit(date)).isEmpty():
-        empty = spark.createDataFrame([], table.drop(*PARTITION).schema)
-        empty.write.mode("overwrite").parquet(f"{path}/{PARTITION[0]}={date}")
-
-
 def seed_table(df: DataFrame, path: str) -> None:
     """Stores an earlier run's cleaned table at ``path``, partitioned by date."""
     append_evolving(df.select(*SILVER_COLUMNS), path, PARTITION)

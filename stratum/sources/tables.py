@@ -57,8 +57,29 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame | None:
     return spark.table(name)
 
 
+def add_missing_columns(spark: SparkSession, name: str, schema: T.StructType) -> list[str]:
+    """Adds the columns of ``schema`` that a catalog table lacks and returns their names; stored rows read NULL there.
+
+    Names are compared as Spark resolves them, so ``Fee`` is not added beside ``fee`` unless the session is case-sensitive.
+    """
+    fold = str if spark.conf.get("spark.sql.caseSensitive") == "true" else str.lower
+    stored = {fold(column) for column in spark.table(name).columns}
+    missing = [field for field in schema if fold(field.name) not in stored]
+    if missing:
+        columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in missing)
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns})")
+    return [field.name for field in missing]
+
+
 def append_to_table(df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
-    """Appends to a catalog table by column name; creates the table when the catalog lacks it."""
+    """Appends to a catalog table by column name; creates the table when the catalog lacks it.
+
+    Columns that only ``df`` has are added to the table first.  Columns that only the table has are NULL in the new rows.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        add_missing_columns(spark, name, df.schema)
+        df = spark.table(name).limit(0).unionByName(df, allowMissingColumns=True)
     _balanced(df, partition_by).write.mode("append").partitionBy(*partition_by).saveAsTable(name)
 
 
@@ -174,6 +195,15 @@ def overwrite_partitions(
     return WriteResult(path, rows, metrics)
 
 
+def empty_partitions(spark: SparkSession, path: str, column: str, values: Sequence) -> None:
+    """Leaves the table at ``path`` without rows for ``values`` of its partition column."""
+    stored = [value for value in values if path_exists(spark, f"{path}/{column}={value}")]
+    if stored:
+        empty = spark.createDataFrame([], read_table(spark, path).drop(column).schema)
+        for value in stored:
+            empty.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 @dataclass
 class AppendOnceResult:
     """Batches a guarded append wrote, and those it skipped because the target had them."""
