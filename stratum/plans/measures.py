@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.columns import exact_sum
+from stratum.functions.columns import exact_sum, share_pct
 from stratum.market_schema import DIM_COIN_COLUMNS, DIM_DATE_COLUMNS, FACT_COLUMNS, LARGE_CAP
 from stratum.plans.star import Star
 
@@ -62,7 +62,8 @@ def _partials(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _mean(total: str, n: str) -> Column:
+def mean_of(total: str, n: str) -> Column:
+    """The mean over several partial sums; NULL where nothing was counted."""
     return F.try_divide(F.sum(total), F.sum(n).cast("double"))
 
 
@@ -83,6 +84,40 @@ def _join_single(left: DataFrame, one_row: DataFrame) -> DataFrame:
     return a.join(b, "_one", "left").drop("_one")
 
 
+def summed_by_coin(star: Star, coin_attrs: Sequence[str], date_attrs: Sequence[str] = ()) -> DataFrame:
+    """Partial sums of the fact per coin and ``date_attrs``, with the coin's current ``coin_attrs``."""
+    rows = star.fact
+    if date_attrs:
+        rows = rows.join(F.broadcast(star.dim_date.select("ingestion_date", *date_attrs)), "ingestion_date")
+    return _partials(rows, ["coin_id", *date_attrs]).join(star.dim_coin.select("coin_id", *coin_attrs), "coin_id", "left")
+
+
+def measure_matrix(star: Star) -> DataFrame:
+    """All measures per month, year and over all history, for each tier and for all tiers together.
+
+    Rolled-up columns are NULL: ``month`` for a year, both for all history, the tier for all tiers.  Sums per name are made for
+    all levels at once and then put together, so the fact is read once.  The dominance of a cell compares the Large Cap coins
+    of its period with the cell.
+    """
+    period = ["year", "month"]
+    levels = [[*upto, *tier, "name"] for upto in (period, period[:1], []) for tier in ([TIER], [])]
+    named = summed_by_coin(star, [TIER, "name"], period).groupingSets([[F.col(c) for c in level] for level in levels], *period, TIER, "name").agg(
+        F.grouping(TIER).alias("all_tiers"), *[F.sum(c).alias(c) for c in ("_cap", "_vol", "_ath_sum", "_ath_n", "_chg_sum", "_chg_n")],
+        F.sum(F.when(F.col(TIER) == LARGE_CAP, F.col("_cap"))).alias("_large"),
+    )
+    ranked = F.when(F.col("name").isNotNull() & F.col("_cap").isNotNull(), F.struct((-F.col("_cap")).alias("c"), F.col("name").alias("name")))
+    cells = named.groupBy(*period, TIER, "all_tiers").agg(
+        F.sum("_cap").cast("decimal(38,0)").alias("total_market_cap"), F.sum("_vol").cast("decimal(38,0)").alias("total_volume"),
+        mean_of("_ath_sum", "_ath_n").alias("avg_price_vs_ath_pct"), mean_of("_chg_sum", "_chg_n").alias("avg_price_change_7d"),
+        F.min(ranked).getField("name").alias("top_coin"), F.sum("_large").alias("_large"),
+    )
+    large = F.max(F.when(F.col("all_tiers") == 1, F.col("_large"))).over(Window.partitionBy(*period))
+    return cells.withColumn("_large", large).select(
+        *period, TIER, "total_market_cap", "total_volume", "avg_price_vs_ath_pct", "avg_price_change_7d", "top_coin",
+        share_pct("_large", "total_market_cap", None).alias("large_cap_dominance_pct"),
+    )
+
+
 def slice_measures(
     star: Star,
     by: Sequence[str] = (),
@@ -114,8 +149,9 @@ def slice_measures(
     rows = _where(star.fact, filters, fact_filters)
     date_needed = list(dict.fromkeys(date_keys + date_filters))
     if date_needed:
-        dates = F.broadcast(star.dim_date.select("date_id", *date_needed))
-        rows = _where(rows.join(dates, "date_id", "left"), filters, date_filters)
+        # By the date itself, which partitions the stored fact: a calendar filter then skips partitions.
+        dates = F.broadcast(star.dim_date.select("ingestion_date", *date_needed))
+        rows = _where(rows.join(dates, "ingestion_date", "left"), filters, date_filters)
 
     other_keys = fact_keys + date_keys
     wants_top = "top_coin" in measures
@@ -137,11 +173,13 @@ def slice_measures(
     if "total_volume_24h" in measures:
         aggs.append(F.sum("_vol").alias("total_volume_24h"))
     if "avg_price_vs_ath_pct" in measures:
-        aggs.append(_mean("_ath_sum", "_ath_n").alias("avg_price_vs_ath_pct"))
+        aggs.append(mean_of("_ath_sum", "_ath_n").alias("avg_price_vs_ath_pct"))
     if "avg_price_change_7d" in measures:
-        aggs.append(_mean("_chg_sum", "_chg_n").alias("avg_price_change_7d"))
+        aggs.append(mean_of("_chg_sum", "_chg_n").alias("avg_price_change_7d"))
     if wants_dom:
         aggs.append(F.sum("_cap").alias("_denominator"))
+        if TIER not in by and TIER not in filters:
+            aggs.append(F.sum(F.when(F.col(TIER) == LARGE_CAP, F.col("_cap"))).alias("_numerator"))
     if aggs:
         result = scoped.groupBy(*by).agg(*aggs)
     elif by:
@@ -149,16 +187,19 @@ def slice_measures(
     else:
         result = scoped.sparkSession.range(1).drop("id")  # one row for the figures joined below
 
-    if wants_dom:
-        outer = [c for c in by if c != TIER]
+    outer = [c for c in by if c != TIER]
+    dominance = share_pct("_numerator", "_denominator", None).alias("large_cap_dominance_pct")
+    if wants_dom and TIER not in filters:
+        # The groups themselves hold the Large Cap sums, so the fact is not summed again for them.
+        if TIER in by:
+            large = F.max(F.when(F.col(TIER) == LARGE_CAP, F.col("_denominator"))).over(Window.partitionBy(*outer))
+            result = result.withColumn("_numerator", large)
+        result = result.select("*", dominance).drop("_numerator", "_denominator")
+    elif wants_dom:
         numer = _where(base, filters, [c for c in coin_filters if c != TIER])
         numer = numer.where(F.col(TIER) == LARGE_CAP).groupBy(*outer).agg(F.sum("_cap").alias("_numerator"))
         result = _nullsafe_join(result, numer, outer)
-        result = result.withColumn(
-            "large_cap_dominance_pct",
-            F.try_divide(F.col("_numerator").cast("double"), F.col("_denominator").cast("double"))
-            * F.lit(100.0),
-        ).drop("_numerator", "_denominator")
+        result = result.select("*", dominance).drop("_numerator", "_denominator")
 
     if wants_top:
         named = scoped.where(F.col("name").isNotNull()).groupBy(*by, "name").agg(F.sum("_cap").alias("_total"))

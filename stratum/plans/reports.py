@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.columns import exact_sum
-from stratum.plans.measures import default_sums, measures_present, slice_measures
+from stratum.plans.measures import default_sums, measure_matrix, measures_present, slice_measures
 from stratum.plans.star import Star, landed_star
 
 TIER = "market_cap_category"
@@ -135,3 +135,8 @@ def slice_measures_weekend(spark: SparkSession, data_dir: str, year: int = 2025)
 def default_sums_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric fact column summed per load date."""
     return default_sums(landed_star(spark, data_dir).fact)
+
+
+def measure_matrix_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All measures by calendar period and current tier, with subtotals and grand totals."""
+    return measure_matrix(landed_star(spark, data_dir))

@@ -26,23 +26,19 @@ def _body(name: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
+def with_definitions(fragments: list[str], body: str) -> str:
+    """``body`` after the table definitions that ``fragments`` name."""
+    ctes = ",\n".join(_body(n) for n in dict.fromkeys(part for f in fragments for part in FRAGMENTS[f]))
+    if not ctes:
+        return body
+    return f"WITH {ctes},\n{body[5:]}" if body.upper().startswith("WITH ") else f"WITH {ctes}\n{body}"
+
+
 def statement(query: str) -> str:
     """The full SQL statement for one query."""
     text = (SQL_DIR / f"{query}.sql").read_text()
-    needs: list[str] = []
-    for line in text.splitlines():
-        if line.startswith("-- uses:"):
-            for frag in line.split(":", 1)[1].split(","):
-                for part in FRAGMENTS[frag.strip()]:
-                    if part not in needs:
-                        needs.append(part)
-    body = _body(query)
-    if not needs:
-        return body
-    ctes = ",\n".join(_body(n) for n in needs)
-    if body.upper().startswith("WITH "):
-        return f"WITH {ctes},\n{body[5:]}"
-    return f"WITH {ctes}\n{body}"
+    uses = [line.split(":", 1)[1] for line in text.splitlines() if line.startswith("-- uses:")]
+    return with_definitions([name.strip() for line in uses for name in line.split(",")], _body(query))
 
 
 def statements() -> dict[str, str]:

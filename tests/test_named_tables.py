@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+from collections import defaultdict
+
+from pyspark.sql import types as T
+
 from stratum.plans import reports
-from stratum.plans.named_tables import TABLES, dashboard, load_named_tables, named_star, seeded_database
+from stratum.plans.named_tables import (
+    TABLES, dashboard, load_grown_contract, load_named_feed, load_named_tables, named_star, seeded_database,
+)
 from stratum.plans.silver import landed_raw
 from stratum.plans.star import star_from_silver
+from stratum.sources import payloads as pl
+from stratum.sources.tables import append_to_table
 from tests.frames import compare
 
 
@@ -28,3 +38,49 @@ def test_second_load_changes_nothing_and_reports_read_the_stored_star(spark, sf0
     assert tiers.total_market_cap.sum() == page[page.visual == "total_cap"].total_market_cap.item()
     names = page[page.visual == "ath_by_coin"].rename(columns={"label": "name"})[["name", "avg_price_vs_ath_pct"]]
     assert not compare(names, reports.ath_by_coin(rebuilt).toPandas())
+
+
+def test_new_columns_join_a_named_table(spark, scratch):
+    spark.sql(f"CREATE DATABASE evolving LOCATION '{scratch}/evolving'")
+    name, day = "evolving.quotes", dt.date(2025, 1, 1)
+    append_to_table(spark.createDataFrame([("a", 1, day)], "id string, cap int, day date"), name, ["day"])
+    append_to_table(spark.createDataFrame([(day, 2.5, "b")], "day date, `new fee` double, ID string"), name, ["day"])
+    append_to_table(spark.createDataFrame([(3, "c", day)], "cap int, id string, day date"), name, ["day"])
+    rows = spark.table(name).orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [("a", 1, None, day), ("b", None, 2.5, day), ("c", 3, None, day)]
+    assert spark.table(name).columns == ["id", "cap", "new fee", "day"]
+
+
+def test_a_grown_feed_fills_the_new_field_from_its_first_load_on(spark, sf0001):
+    payloads = spark.read.parquet(f"{sf0001}/market_payloads.parquet")
+    sent = defaultdict(set)
+    for payload in payloads.collect():
+        try:
+            body = json.loads(payload["body"])
+        except ValueError:
+            continue
+        for coin in body if isinstance(body, list) else []:
+            value = coin.get("fully_diluted_valuation")
+            sent[coin.get("id"), payload["source"], payload["fetched_at"]].add(None if value is None else round(float(value)))
+    days = sorted(r[0] for r in payloads.select(pl.batch_date()).distinct().collect())
+    grown = days[len(days) // 2]
+    rows = load_grown_contract(spark, sf0001, str(grown)).collect()
+    assert {r["ingestion_date"] < grown for r in rows} == {True, False}
+    for r in rows:
+        if r["ingestion_date"] < grown:
+            assert r["fully_diluted_valuation"] is None
+        else:
+            assert r["fully_diluted_valuation"] in sent[r["id"], r["source"], r["ingestion_ts"]]
+    assert any(r["fully_diluted_valuation"] for r in rows)
+
+
+def test_repeated_feed_load_changes_nothing(spark, sf0001, scratch):
+    spark.sql(f"CREATE DATABASE feed LOCATION '{scratch}/feed'")
+    payloads, added = spark.read.parquet(f"{sf0001}/market_payloads.parquet"), [("fully_diluted_valuation", T.LongType())]
+    load_named_feed(spark, payloads, "feed")
+    first = {name: spark.table(f"feed.{name}").toPandas() for name in ("raw", "silver")}
+    load_named_feed(spark, payloads, "feed", added)
+    for name, rows in first.items():
+        table = spark.table(f"feed.{name}")
+        assert not compare(table.drop("fully_diluted_valuation").toPandas(), rows), name
+    assert spark.table("feed.raw").where("fully_diluted_valuation IS NOT NULL").isEmpty()
