@@ -31,31 +31,50 @@ _PAGE = 0
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
-    r"""|<(?P<raw>script|style|noscript|template|iframe|svg|object|textarea|select|title)\b.*?(?:</(?P=raw)\s*>|\Z)"""
+    r"""|<svg(?=[\s/])(?:[^>"']++|"[^"]*"|'[^']*')*?/>"""
+    r"""|<(?P<raw>script|style|noscript|template|iframe|svg|object|textarea|select|title)(?=[\s/>]|\Z).*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)(?:>|\Z)"""
     r"""|<[!?/][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
-NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 #: Elements that begin a new block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Elements without an end tag that can stand in a line of text.
+VOID_TAGS = frozenset("br img input wbr area col embed param source track link meta base".split())
 #: Elements that a head can hold; any other begins the body.
 HEAD_TAGS = frozenset("head base basefont bgsound link meta".split())
 #: Elements around the whole text, whose classes tell what else the page has.
 OUTER_TAGS = frozenset("html body main article".split())
-#: Elements, and words in classes, ids and roles, that mark what is not main text.
+#: Elements, and words in classes and roles, that mark what is not main text.
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog head".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "complementary contentinfo disqus footer login menu modal nav navbar navigation newsletter notice notices popup promo related reply "
     "replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENT_WORDS = frozenset(("comment", "comments", "reply", "replies"))
 MAIN_WORDS = frozenset(("main", "articlebody"))
 
 
+def _is_aside(tag: str, names: list[tuple[str, str]], in_main: bool) -> bool:
+    """Whether an element's class, id or role says that it is not main text.
+
+    Ids are often made from headings, and classes from the topic, so inside a marked article only a whole name counts, and one
+    that begins with the word comment.  Elsewhere, a word of a class or role is enough, as in ``site-footer``.
+    """
+    whole = [name for _, value in names for name in value.split()]
+    if tag in OUTER_TAGS:
+        return tag == "article" and not COMMENT_WORDS.isdisjoint(whole)
+    if not ASIDE_WORDS.isdisjoint(whole) or any(name.startswith(("comment-", "comments-")) for name in whole):
+        return True
+    classes = " ".join(value for kind, value in names if kind != "id")
+    return not in_main and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", classes))
+
+
 @dataclass
 class _Element:
     tag: str
@@ -92,13 +111,26 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, list[_Element]]]]
             close(len(stack) - 1)
 
     at = 0
+    muted, depth_muted = "", 0  # an advert or button within a line of text, and how many such tags are open in it
     for token in TOKEN.finditer(html):
-        if token.start() > at:
+        if token.start() > at and not muted:
             words.append(unescape(html[at : token.start()]))
             if not words[-1].isspace():
                 leave_head()
         at = token.end()
         tag = (token["tag"] or "").lower()
+        names = []
+        if token["attributes"] and not token["end"]:
+            names = [(kind.lower(), value.strip("\"'").lower()) for kind, value in NAMES.findall(token["attributes"])]
+        if tag in BLOCKS:
+            muted = ""
+        elif muted:
+            depth_muted += (tag == muted) * (-1 if token["end"] else 1)
+            muted = muted if depth_muted else ""
+            continue
+        elif tag and tag not in VOID_TAGS and not token["end"] and (tag == "button" or _is_aside(tag, names, True)):
+            muted, depth_muted = tag, 1
+            continue
         if tag and not token["end"] and tag not in HEAD_TAGS:
             leave_head()
         if tag == "br":
@@ -115,13 +147,13 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, list[_Element]]]]
             close(len(stack) - 1)
         if tag == "hr":
             continue
-        names = set(re.split(r"[^a-z0-9]+", " ".join(NAMES.findall(token["attributes"])).lower())) if token["attributes"] else set()
-        main = stack[-1].main or tag in ("article", "main") or not names.isdisjoint(MAIN_WORDS)
-        named = tag not in OUTER_TAGS and not names.isdisjoint(ASIDE_WORDS)
+        words_named = re.split(r"[^a-z0-9]+", " ".join(value for _, value in names))
+        main = stack[-1].main or tag in ("article", "main") or not MAIN_WORDS.isdisjoint(words_named)
+        named = _is_aside(tag, names, stack[-1].main)
         aside = stack[-1].aside or tag in ASIDE_TAGS or named or tag == "header" and not main
         stack.append(_Element(tag, aside, main))
         elements.append(stack[-1])
-    if at < len(html):
+    if at < len(html) and not muted:
         words.append(unescape(html[at:]))
         leave_head()
     flush()

@@ -159,15 +159,35 @@ def test_main_text_of_pages_with_marked_or_unclosed_outer_elements(html):
     assert main_text.main_text(html, set()) == "kept"
 
 
-def test_shards_are_even_and_keep_copies_together(spark, texts):
-    texts = [*texts * 4, *["copy of one text"] * 300]
+@pytest.mark.parametrize("html", [
+    "<article><svg-icon></svg-icon><p>kept</p></article>", "<article><title-bar>kept</title-bar></article>",
+    "<article><svg class='a>b'/><p>kept</p></article>", "<article><svg viewBox='0'><title>no</title></svg><p>kept</p></article>",
+    '<article><h2 id="social-impact">kept</h2></article>', '<article><section id="search-algorithms"><p>kept</p></section></article>',
+    '<div class="post"><h2 id="reply-all">kept</h2></div>', '<div>kept</div><article class="comment"><p>no</p></article>',
+    '<article>kept<ol class="comment-list"><li>no</li></ol></article>', '<article>ke<span class="advert">no<span>no</span></span>pt</article>',
+    "<article>kept <button type=button>no</button></article>", '<article>kept <a class="share">no</article>',
+    '<div class="main-nav">no</div><div>kept</div>', '<div class="site-footer">no</div>kept', "<article>kept<img class=ad> </article>",
+])
+def test_main_text_tells_names_from_topics(html):
+    assert main_text.main_text(html, set()) == "kept"
+
+
+@pytest.mark.parametrize("copies", [300, 9000])
+def test_shards_are_even_and_keep_copies_together(spark, texts, copies):
+    texts = [*texts[:-1] * 4, *(sentence(k, 5 + k % 40) for k in range(1000)), *["copy of one text"] * copies]
     rows = sharding.shard(documents(spark, texts), 4).collect()
     assert len(rows) == len(texts)
-    slots = defaultdict(list)
+    slots, sizes, places = defaultdict(list), Counter(), defaultdict(set)
     for r in rows:
+        text = texts[r["doc_id"]] or ""
         slots[r["shard"]].append(r["slot"])
-        assert (r["size"], r["text_crc32"]) == (len((texts[r["doc_id"]] or "").encode()) + 1, zlib.crc32((texts[r["doc_id"]] or "").encode()))
+        sizes[r["shard"]] += r["size"]
+        places[text].add(r["shard"])
+        assert (r["size"], r["text_crc32"]) == (len(text.encode()) + 1, zlib.crc32(text.encode()))
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert len(sizes) == 4 and max(sizes.values()) <= 1.001 * min(sizes.values())
+    # Only the copies that are more than a shard are spread.
+    assert {text for text, found in places.items() if len(found) > 1} == ({"copy of one text"} if copies == 9000 else set())
     assert sharding.shard(documents(spark, []), 4).count() == 0
 
 
