@@ -1,6 +1,9 @@
 """A training corpus from raw documents: poor text, boilerplate, near copies and benchmark leaks go, the rest is packed.
 
 Each stage takes (spark, docs, folder), where the folder has the tables ``labels`` and ``benchmark``, and returns a DataFrame.
+Rows without a text are empty documents.  Repeated rows and copies leave one row, and documents without an id are judged by their
+text.  Any table may be empty, and columns beyond those of ``documents`` are carried along to the last stage.
+
 ``run`` writes each stage's result as Parquet and reads it again for the next, so a stage's plan begins at stored rows.
 """
 
@@ -19,8 +22,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines whose template recurs in other documents; ``n_chars`` follows the text."""
-    return line_templates.without_recurring_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    """Documents without the lines whose template recurs in other documents; ``n_chars`` follows the text.
+
+    A copy of another document would be left as a stub of its short lines.  So documents go of which less than a fifth remains.
+    """
+    return line_templates.without_recurring_lines(docs, least_left=0.2).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -72,17 +72,22 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, id_column: str = "doc_i
 
 
 def without_recurring_lines(
-    docs: DataFrame, min_docs: int = 10, id_column: str = "doc_id", text_column: str = "text", count: str | None = None
+    docs: DataFrame, min_docs: int = 10, id_column: str = "doc_id", text_column: str = "text", count: str | None = None,
+    least_left: float = 0.0,
 ) -> DataFrame:
     """``docs`` with recurring lines taken out of the text; ``count`` names a column for how many lines that were.
 
-    No row is dropped: a text that consists of recurring lines becomes empty.  NULL texts and texts without such
+    Rows that keep less than the share ``least_left`` of their characters are dropped: they are copies of what other documents
+    hold, and only a stub is left of them.  By default no row is dropped, and a text of recurring lines becomes empty.  NULL texts and texts without such
     lines stay as they are, and so do rows without an id.  Rows that share an id lose the same lines.
     """
     dropped = recurring_lines(docs, min_docs, id_column, text_column).withColumnRenamed("lines", "_dropped_lines")
     lines = F.split(text_column, "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("_dropped_lines", F.xxhash64(line)))
     joined = docs.join(dropped, id_column, "left")
+    if least_left:
+        length = F.char_length(F.array_join(kept, "\n"))
+        joined = joined.where(F.col("_dropped_lines").isNull() | (length >= least_left * F.char_length(text_column)))
     text = F.when(F.col("_dropped_lines").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
     columns = [text.alias(c) if c == text_column else F.col(c) for c in docs.columns]
     if count:
