@@ -1,9 +1,10 @@
 """Near-duplicate documents by weighted MinHash (ProbMinHash), banding and verification.
 
-Each document's five-word shingles, weighted by how often they occur, run Poisson processes whose
+Each document's five-word shingles, weighted by the logarithm of how often they occur, run Poisson processes whose
 arrivals fall into the registers of a signature.  A register keeps the shingle that arrived first, so two
 documents agree on a register with their probability Jaccard similarity.  A shingle stops as soon as its
-next arrival is later than every register's first, which ends the work early.
+next arrival is later than every register's first, which ends the work early.  The logarithm keeps a phrase that a text repeats
+hundreds of times from filling the signature, so that texts with the same shingles agree whatever they repeat.
 
 Registers are cut into bands.  Documents that agree on a band form a bucket, and each is compared with the bucket's most
 connected member by the exact Jaccard similarity of the shingle sets.  Those that fail lead finer buckets in two more
@@ -42,7 +43,8 @@ def _weighted_sets(shingles: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray,
 
 def prob_min_hash(shingles: np.ndarray, rows: np.ndarray, n_rows: int, registers: int) -> np.ndarray:
     """The shingle that arrives first in each register of each row, by weight; 0 where a row has none."""
-    keys, weights = _weighted_sets(shingles, rows)
+    keys, counts = _weighted_sets(shingles, rows)
+    weights = 1 + np.log2(counts)
     items, row = mix(keys & _LOW), (keys >> np.uint64(48)).astype(np.int64)
     first = np.full(n_rows * registers, np.inf)
     owner = np.zeros(n_rows * registers, np.uint64)

@@ -70,6 +70,16 @@ def test_near_copies_are_found_among_documents_that_share_a_passage(spark):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_near_copies_that_repeat_a_phrase_are_found(spark):
+    texts = []
+    for k in range(40):
+        text = sentence(1000 + k, 400)
+        words = text.split()
+        texts += [text, f"{text} {' '.join([*words[:5]] * (10 * k + 10))}"]
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert [classes[k] for k in range(80)] == [k - k % 2 for k in range(80)]
+
+
 def test_rows_with_missing_or_shared_ids_stay_unless_they_are_copies(spark):
     a, b, c, d, e = (sentence(600 + k, 60) for k in range(5))
     rows = [(1, a), (1, b), (2, f"{b} end"), (None, c), (None, c), (None, f"{a} end"), (None, d), (3, d), (3, e), (4, e)]
