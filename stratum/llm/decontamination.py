@@ -16,12 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.words import LETTERS_ONLY, shingle_hashes, word_hashes
+from stratum.llm.words import LETTERS_ONLY, mix, shingle_hashes, word_hashes
 
 BLOCK_BYTES = 16 << 20
+#: Pairs of equal seeds that are listed at a time.  A document with more of them repeats itself, and is tiled by run lengths.
+LISTED_PAIRS = 1 << 19
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tiled_words(at_item: np.ndarray, at_doc: np.ndarray, tile: int, item_words: int) -> int:
@@ -46,6 +49,58 @@ def tiled_words(at_item: np.ndarray, at_doc: np.ndarray, tile: int, item_words:
     return int(covered_item.sum())
 
 
+class _Runs:
+    """Hashes of all runs of any length in a text, from those whose length is a power of two."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self.levels = [words]
+        while len(self.levels[-1]) > (step := 1 << len(self.levels) - 1):
+            last = self.levels[-1]
+            self.levels.append(mix(last[:-step] * _ODD + last[step:]))
+
+    def of_length(self, length: int, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and place of each run without covered words."""
+        level = length.bit_length() - 1
+        if len(covered) < length:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        # Two runs of a power of two, which may overlap, make up the length.
+        half, count = self.levels[level], len(covered) - length + 1
+        hashes = mix(half[:count] * _ODD + half[length - (1 << level) :][:count])
+        taken = np.append(0, np.cumsum(covered))
+        free = np.flatnonzero(taken[length:] == taken[:-length])
+        return hashes[free], free
+
+
+def tiled_words_by_length(item: np.ndarray, doc: np.ndarray, tile: int) -> int:
+    """As `tiled_words`, from the word hashes themselves: finds the longest common run by halving, without listing pairs."""
+    runs, covered = (_Runs(item), _Runs(doc)), (np.zeros(len(item), bool), np.zeros(len(doc), bool))
+    found = lambda length: [run.of_length(length, marks) for run, marks in zip(runs, covered)]
+    longest = min(len(item), len(doc))
+    while True:
+        low, high = tile - 1, longest
+        while low < high:
+            middle = (low + high + 1) // 2
+            (ours, _), (theirs, _) = found(middle)
+            low, high = (middle, high) if np.isin(ours, theirs).any() else (low, middle - 1)
+        if low < tile:
+            return int(covered[0].sum())
+        longest = low
+        (ours, at_item), (theirs, at_doc) = found(longest)
+        order = np.argsort(theirs, kind="stable")
+        theirs, at_doc = theirs[order], at_doc[order]
+        begin, end = np.searchsorted(theirs, ours, "left"), np.searchsorted(theirs, ours, "right")
+        begin = dict(zip(ours[end > begin].tolist(), begin[end > begin].tolist()))
+        for run, at, stop in zip(ours.tolist(), at_item.tolist(), end.tolist()):
+            if run not in begin or covered[0][at : at + longest].any():
+                continue
+            while begin[run] < stop:
+                place = at_doc[begin[run]]
+                begin[run] += 1
+                if not covered[1][place : place + longest].any():
+                    covered[0][at : at + longest] = covered[1][place : place + longest] = True
+                    break
+
+
 class _Items:
     """The seeds of one block of items, sorted by hash."""
 
@@ -55,10 +110,10 @@ class _Items:
         for row, hashes, bounds in word_hashes(pa.array(texts, pa.string()), LETTERS_ONLY):
             words.append(hashes)
             rows.append(np.repeat(np.arange(len(bounds) - 1) + row, np.diff(bounds)))
-        rows_all = np.concatenate(rows)
-        self.words = np.bincount(rows_all, minlength=len(texts))
-        bounds = np.append(0, np.cumsum(self.words))
-        seeds, owner = shingle_hashes(np.concatenate(words), bounds, tile)
+        self.hashes = np.concatenate(words)
+        self.words = np.bincount(np.concatenate(rows), minlength=len(texts))
+        self.bounds = bounds = np.append(0, np.cumsum(self.words))
+        seeds, owner = shingle_hashes(self.hashes, bounds, tile)
         # An item shorter than a tile is one seed of all its words; documents are matched on as many.
         place = np.arange(len(seeds)) - np.searchsorted(owner, owner)
         size = np.minimum(self.words[owner], tile)
@@ -77,15 +132,38 @@ class _Items:
             hit = hit[np.diff(bounds)[rows[hit]] >= tile]
             if not len(hit):
                 continue
-            spot = hit - np.searchsorted(rows, rows[hit])
             times = (last - first)[hit]
-            seed = np.repeat(first[hit], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            row, spot, item = np.repeat(rows[hit], times), np.repeat(spot, times), owner[seed]
-            order = np.lexsort((item, row))
-            row, spot, item, at = row[order], spot[order], item[order], place[seed][order]
-            edges = np.flatnonzero((np.diff(row) != 0) | (np.diff(item) != 0)) + 1
-            for a, b in zip(np.append(0, edges), np.append(edges, len(row))):
-                yield row[a], item[a], tiled_words(at[a:b], spot[a:b], tile, int(self.words[item[a]]))
+            # Whole documents, as many as have few enough pairs together.
+            edges = np.append(np.flatnonzero(np.diff(rows[hit], prepend=-1)), len(hit))
+            upto = np.append(0, np.cumsum(times))[edges]
+            k = 0
+            while k < len(edges) - 1:
+                n = max(k + 1, int(np.searchsorted(upto, upto[k] + LISTED_PAIRS, "right")) - 1)
+                part = hit[edges[k] : edges[n]]
+                if upto[n] - upto[k] > LISTED_PAIRS:
+                    row = rows[part[0]]
+                    ranges = np.unique(np.stack([first[part], last[part]]), axis=1).T
+                    for item in np.unique(np.concatenate([owner[a:b] for a, b in ranges])):
+                        ours = self.hashes[self.bounds[item] : self.bounds[item + 1]]
+                        yield row, item, tiled_words_by_length(ours, words[bounds[row] : bounds[row + 1]], tile)
+                else:
+                    yield from self._listed(part, part - np.searchsorted(rows, rows[part]), rows, first, times[edges[k] : edges[n]], owner, place, tile)
+                k = n
+
+    def _listed(self, hit, spot, rows, first, times, owner, place, tile) -> Iterator[tuple[int, int, int]]:
+        """Tiles the documents of the seeds ``hit`` by listing every pair of equal seeds."""
+        seed = np.repeat(first[hit], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        row, spot, item = np.repeat(rows[hit], times), np.repeat(spot, times), owner[seed]
+        order = np.lexsort((item, row))
+        row, spot, item, at = row[order], spot[order], item[order], place[seed][order]
+        edges = np.flatnonzero((np.diff(row) != 0) | (np.diff(item) != 0)) + 1
+        for a, b in zip(np.append(0, edges), np.append(edges, len(row))):
+            yield row[a], item[a], tiled_words(at[a:b], spot[a:b], tile, int(self.words[item[a]]))
+
+
+def _plain(text: str) -> Column:
+    """Lower-case text with a space for every sign beyond ASCII that is neither letter nor digit, such as curly quotes."""
+    return F.lower(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " "))
 
 
 def benchmark_leaks(
@@ -94,17 +172,17 @@ def benchmark_leaks(
 ) -> DataFrame:
     """(id, item_id, coverage): a row for each document and benchmark item of which it holds at least ``coverage``.
 
-    Words are runs of letters and digits; the case of ASCII letters does not count.  NULL texts are empty, and neither
+    Words are runs of letters and digits; case does not count.  NULL texts are empty, and neither
     an empty text nor an empty item matches anything.  Repeated documents or items give repeated rows.  An empty
     benchmark gives no rows.  Columns other than the id and the text are not read.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
     item_type = benchmark.schema[item_column].dataType.simpleString()
     schema = f"{id_column} {id_type}, {item_column} {item_type}, coverage double"
-    source = docs.select(F.col(id_column), F.col(text_column).alias("text"))
+    source = docs.select(F.col(id_column), _plain(text_column).alias("text"))
     found = docs.sparkSession.createDataFrame([], schema)
     id_kind = benchmark.select(item_column).limit(0).toArrow().schema.field(0).type
-    for ids, texts in _blocks(benchmark.select(item_column, F.coalesce("text", F.lit("")).alias("text"))):
+    for ids, texts in _blocks(benchmark.select(item_column, _plain("text").alias("text"))):
         items, item_ids = _Items(texts, tile), pa.array(ids, id_kind)
 
         def search(batches: Iterator[pa.RecordBatch], items=items, item_ids=item_ids) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,8 @@ from stratum.session import new_run_dir
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
 #: White space that can only stand alone if none of these occurs.
 RUNS = ("  ", " \n", "\n ", "\n\n", *"\t\r\v\f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B)))
+#: Text that stands for one token of its own.
+SPECIAL = {"<|endoftext|>": 50256}
 #: Shares are whole parts of this many, which keeps the arithmetic exact in 64 bits for up to 10^14 tokens.
 PARTS = 1 << 16
 
@@ -42,14 +44,15 @@ class _Encoder:
             vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         # The last space before a word belongs to the word.  Only runs of white space need the look-ahead, which is slow.
         self.any_space, self.single_spaces = (
-            tiktoken.Encoding(ranks, pat_str=WORDS + spaces, mergeable_ranks=vocabulary, special_tokens={})
+            tiktoken.Encoding(ranks, pat_str=WORDS + spaces, mergeable_ranks=vocabulary, special_tokens=SPECIAL)
             for spaces in (r"|\s+(?!\S)|\s+", r"|\s+")
         )
 
     def __call__(self, text: str | None) -> bytes:
         text = text or ""
         encoding = self.any_space if any(run in text for run in RUNS) else self.single_spaces
-        return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+        special = any(token in text for token in SPECIAL)
+        return np.array(encoding.encode(text, allowed_special="all") if special else encoding.encode_ordinary(text), "<u4").tobytes()
 
 
 _encoders: dict[str, _Encoder] = {}

@@ -1,8 +1,8 @@
 """Secrets in texts: credentials by their form, and keys and signed tokens by the structure of what they encode.
 
 A long run of base64 or hexadecimal characters is reported as a key or token only if its decoded bytes parse: nested lengths
-of a DER key must add up, the strings of an OpenSSH key must fit, and a signed token's header must be JSON that names
-its algorithm.  Runs that merely look random are not reported for that.
+of a DER key must add up, an OpenSSH key must open as such, and a signed token's header must be JSON that names
+its algorithm.  Runs that merely look random are not reported for that, nor are public keys.
 """
 
 from __future__ import annotations
@@ -26,10 +26,12 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
+#: The end of a line and the next one's indent.  In JSON and in source code, the end of a line is written as an escape.
+BREAK = r"(?:(?:\\r)?\\n|\r?\n)[\x20\t]*"
 #: A short last line can belong to the block or be the next word of the text.
 ENCODED = re.compile(
-    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\.[A-Za-z0-9_-]+){0,2}(?:\r?\n[A-Za-z0-9+/]{16,})*"
-    r"(?P<last>\r?\n[A-Za-z0-9+/]{1,15}(?![A-Za-z0-9+/_-]))?=*"
+    r"(?:(?<![A-Za-z0-9+/_\\-])|(?<=\\n))[A-Za-z0-9+/_-]{16,}(?:\.[A-Za-z0-9_-]+){0,2}"
+    rf"(?:{BREAK}[A-Za-z0-9+/]{{16,}})*(?P<last>{BREAK}[A-Za-z0-9+/]{{1,15}}(?![A-Za-z0-9+/_-]))?=*"
 )
 
 
@@ -52,27 +54,25 @@ def _der_lengths_fit(data: bytes, depth: int = 0) -> bool:
 
 
 def _is_der_key(data: bytes) -> bool:
-    """A SEQUENCE over all bytes that opens with a version number or an algorithm's SEQUENCE, and has 32 bytes or more."""
+    """A private key of 32 bytes or more: a SEQUENCE over all bytes that opens with a version number, or an encrypted one.
+
+    An encrypted key is an algorithm and an OCTET STRING.  A public key has a BIT STRING there and is no secret.
+    """
     if len(data) < 32 or data[0] != 0x30 or not _der_lengths_fit(data):
         return False
     inner = 2 + (data[1] - 0x80 if data[1] > 0x80 else 0)
-    return data[inner : inner + 2] in (b"\x02\x01", b"\x30\x0d", b"\x30\x13", b"\x30\x10", b"\x30\x05")
+    if data[inner : inner + 2] == b"\x02\x01":
+        return True
+    return data[inner] == 0x30 and data[inner + 1] < 0x80 and data[inner + 2 + data[inner + 1] :][:1] == b"\x04"
 
 
 def _is_ssh_key(data: bytes) -> bool:
-    """An OpenSSH private key, or the length-prefixed strings of a public one."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    at, strings = 0, []
-    while at + 4 <= len(data):
-        length = int.from_bytes(data[at : at + 4])
-        strings.append(data[at + 4 : at + 4 + length])
-        at += 4 + length
-    return at == len(data) and len(strings) > 1 and strings[0].startswith((b"ssh-", b"ecdsa-"))
+    """An OpenSSH private key."""
+    return data.startswith(b"openssh-key-v1\0")
 
 
 def _decoded(text: str) -> bytes:
-    text = "".join(text.split()).rstrip("=").translate({45: 43, 95: 47})
+    text = re.sub(BREAK, "", text).rstrip("=").translate({45: 43, 95: 47})
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4))
     except binascii.Error:

@@ -7,15 +7,18 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stratum.llm import (
     decontamination, line_templates, main_text, near_duplicates, outliers, packing, quality, secrets, sharding, warc,
 )
+from stratum.llm.words import LETTERS_ONLY, word_hashes
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, id string"
 
@@ -100,6 +103,35 @@ def test_leaks_are_found_in_any_order(spark, texts):
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def leaks_of(items, text):
+    (_, hashes, bounds), = word_hashes(pa.array([text]), LETTERS_ONLY)
+    return {(int(item), int(words)) for _, item, words in decontamination._Items(items, 5).leaks(hashes, bounds)}
+
+
+def test_tiling_by_length_covers_what_listing_pairs_covers(monkeypatch):
+    for seed in range(20):
+        words = sentence(seed, 60).split()
+        items = [" ".join(words[:40]), " ".join(words[20:] + words[:10]), "a few other words that nobody has written"]
+        text = " ".join([*words[30:50], "between", *words[:20], *sentence(seed + 100, 30).split(), *words[50:]])
+        listed = leaks_of(items, text)
+        with monkeypatch.context() as patched:
+            patched.setattr(decontamination, "LISTED_PAIRS", 0)
+            assert leaks_of(items, text) == listed and len(listed) == 2
+
+
+def test_repetitive_texts_take_little_memory():
+    tracemalloc.start()
+    assert leaks_of(["zero " * 400, "zero one " * 300], "zero " * 50_000) == {(0, 400)}
+    assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    tracemalloc.stop()
+
+
+def test_leaks_are_found_behind_other_quotes_and_capitals(spark):
+    docs = documents(spark, ["Il disait : « L’ÉTÉ sera “beau” à Évian, même sans lac »", "nothing of the kind is written here at all"])
+    benchmark = spark.createDataFrame([(1, "l'été sera \"beau\" à évian, même sans lac")], "item_id int, text string")
+    assert [(r["doc_id"], r["coverage"]) for r in decontamination.benchmark_leaks(docs, benchmark).collect()] == [(0, 1.0)]
+
+
 @pytest.mark.parametrize("mixture", [None, {"s0": 0.7, "s1": 0.2, "s2": 0.1}])
 def test_every_token_is_packed_once(spark, texts, mixture):
     from tokenizers import Tokenizer
@@ -271,3 +303,20 @@ def test_keys_are_found_whatever_their_last_line():
         for after in ("\n-----END PRIVATE KEY-----", "\nend", ""):
             text = f"-----BEGIN PRIVATE KEY-----\n{key}{after}"
             assert list(secrets.structural_spans(text)) == [(28, "der_key", 28 + len(key))]
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\\n", "\\r\\n", "\r\n    ", "\n\t"])
+def test_keys_are_found_in_escaped_and_indented_lines(line_break):
+    # A made-up key of zeros.
+    encoded = base64.b64encode(b"\x30\x81\xd0\x02\x01\x00\x04\x81\xca" + bytes(202)).decode()
+    key = line_break.join(encoded[k : k + 64] for k in range(0, len(encoded), 64))
+    text = f"key: -----BEGIN PRIVATE KEY-----{line_break}{key}{line_break}-----END PRIVATE KEY-----"
+    start = text.index(encoded[:64])
+    assert list(secrets.structural_spans(text)) == [(start, "der_key", start + len(key))]
+
+
+def test_public_keys_are_no_secrets():
+    # Made-up keys of zeros: an SSH key, and an RSA key with its algorithm and a bit string.
+    ssh = b"\0\0\0\x07ssh-rsa\0\0\0\x03\1\0\1\0\0\0\x40" + bytes(64)
+    rsa = b"\x30\x52\x30\x0d\x06\x09\x2a\x86\x48\x86\xf7\x0d\x01\x01\x01\x05\x00\x03\x41" + bytes(65)
+    assert not [span for data in (ssh, rsa) for span in secrets.structural_spans(base64.b64encode(data).decode())]
