@@ -138,7 +138,7 @@ def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _cells(candidates: DataFrame, links: DataFrame) -> DataFrame:
-    """(bucket, block, chunk, id, class, other): what to compare where a bucket holds several classes of ``links``.
+    """(bucket, block, chunk, id, class, one, other): what to compare where a bucket holds several classes of ``links``.
 
     Two members of different classes are never both in the bucket's largest class.  So the members outside it, in chunks, meet
     all members, in blocks, and each pair of a block and a chunk is a group of bounded size.
@@ -158,18 +158,19 @@ def _cells(candidates: DataFrame, links: DataFrame) -> DataFrame:
 
     def dealt(rows: DataFrame, one: str, every: str, other: bool) -> DataFrame:
         return rows.select(
-            "bucket", "id", "class", F.lit(other).alias("other"), F.expr(f"pmod(xxhash64(id), {one}s)").alias(one),
+            "bucket", "id", "class", F.lit(not other).alias("one"), F.lit(other).alias("other"), F.expr(f"pmod(xxhash64(id), {one}s)").alias(one),
             F.explode(F.expr(f"sequence(0, {every}s - 1)")).alias(every),
         )
 
-    return dealt(members, "block", "chunk", False).unionByName(dealt(members.where("class <> largest"), "chunk", "block", True))
+    both = dealt(members, "block", "chunk", False).unionByName(dealt(members.where("class <> largest"), "chunk", "block", True))
+    # A member that stands on both sides of a cell brings its text once.
+    return both.groupBy("bucket", "block", "chunk", "id", "class").agg(F.bool_or("one").alias("one"), F.bool_or("other").alias("other"))
 
 
 def _joining_links(cell: pa.Table, words: int, similarity: float) -> pa.Table:
     """A link (id, leader) for each two classes that near duplicates in the cell join."""
-    other = cell.column("other").to_numpy()
     classes = cell.column("class").combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
-    sides = [np.flatnonzero(~other), np.flatnonzero(other)]
+    sides = [np.flatnonzero(cell.column(side).to_numpy()) for side in ("one", "other")]
     alike = jaccard_grid(*(cell.column("text").take(pa.array(side)).combine_chunks() for side in sides), words) >= similarity
     left, right = (side[k] for side, k in zip(sides, np.nonzero(alike)))
     low, high = np.minimum(classes[left], classes[right]), np.maximum(classes[left], classes[right])
