@@ -41,9 +41,8 @@ def _weighted_sets(shingles: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray,
     return np.unique((rows.astype(np.uint64) << np.uint64(48)) | (shingles >> np.uint64(16)), return_counts=True)
 
 
-def prob_min_hash(shingles: np.ndarray, rows: np.ndarray, n_rows: int, registers: int) -> np.ndarray:
-    """The shingle that arrives first in each register of each row, by weight; 0 where a row has none."""
-    keys, counts = _weighted_sets(shingles, rows)
+def prob_min_hash(keys: np.ndarray, counts: np.ndarray, n_rows: int, registers: int) -> np.ndarray:
+    """The shingle of `_weighted_sets` that arrives first in each register of each row; 0 where a row has none."""
     weights = 1 + np.log2(counts)
     items, row = mix(keys & _LOW), (keys >> np.uint64(48)).astype(np.int64)
     first = np.full(n_rows * registers, np.inf)
@@ -69,16 +68,18 @@ def _band_keys(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
     for batch in batches:
         for row, hashes, bounds in word_hashes(batch.column("text")):
             n = len(bounds) - 1
-            owner = prob_min_hash(*shingle_hashes(hashes, bounds, words), n, BANDS * BAND_REGISTERS)
+            shingles, counts = _weighted_sets(*shingle_hashes(hashes, bounds, words))
+            owner = prob_min_hash(shingles, counts, n, BANDS * BAND_REGISTERS)
             keys = (owner.reshape(n, BANDS, BAND_REGISTERS) * power).sum(axis=2, dtype=np.uint64)
             keys = mix(keys + np.arange(BANDS, dtype=np.uint64))[np.diff(bounds) > 0]
             sizes = np.where(np.diff(bounds) > 0, BANDS, 0)
             bands = pa.ListArray.from_arrays(
                 pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(keys.ravel().view(np.int64))
             )
+            size = pa.array(np.bincount((shingles >> np.uint64(48)).astype(np.int64), minlength=n), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").slice(row, n), batch.column("text_key").slice(row, n), bands],
-                ["id", "text_key", "bands"],
+                [batch.column("id").slice(row, n), batch.column("text_key").slice(row, n), size, bands],
+                ["id", "text_key", "size", "bands"],
             )
 
 
@@ -140,21 +141,29 @@ def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
 def _cells(candidates: DataFrame, links: DataFrame) -> DataFrame:
     """(bucket, block, chunk, id, class, one, other): what to compare where a bucket holds several classes of ``links``.
 
+    A bucket's first leader has met all others, so it stays out, and of buckets with the same other members one is enough.
     Two members of different classes are never both in the bucket's largest class.  So the members outside it, in chunks, meet
     all members, in blocks, and each pair of a block and a chunk is a group of bounded size.
     """
     classes = connected_components(links, "id", "leader").select(F.col("vertex").alias("id"), "component")
     members = candidates.join(classes, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("class"), F.explode("bands").alias("bucket")
+        "id", "first_rank", F.coalesce("component", "id").alias("class"), F.explode("bands").alias("bucket")
+    ).where("bucket IS NOT NULL")
+    marks = [F.xxhash64("id"), F.xxhash64("id", F.lit(1))]
+    buckets = members.groupBy("bucket", "class").agg(
+        F.count("*").alias("count"), F.min(F.struct("first_rank", "id")).alias("first"), *[F.bit_xor(m).alias(f"mark{k}") for k, m in enumerate(marks)]
+    ).groupBy("bucket").agg(
+        F.max(F.struct("count", "class")).alias("most"), F.sum("count").alias("size"), F.count("*").alias("classes"),
+        F.min(F.struct("first", "count")).alias("lead"), F.bit_xor("mark0").alias("mark0"), F.bit_xor("mark1").alias("mark1"),
+    ).where("classes - int(lead.count = 1) > 1").withColumn("id", F.col("lead.first.id"))
+    # Taking the leader's hash out again leaves the mark of the other members.
+    mixed = buckets.groupBy("size", *[F.col(f"mark{k}").bitwiseXOR(m).alias(f"others{k}") for k, m in enumerate(marks)]).agg(
+        F.min(F.struct("bucket", "most", F.col("id").alias("leader"))).alias("of")
+    ).select(
+        "of.bucket", "of.leader", F.col("of.most.class").alias("largest"), F.ceil(F.col("size") / BLOCK_MEMBERS).alias("blocks"),
+        F.ceil((F.col("size") - F.col("of.most.count")) / BLOCK_MEMBERS).alias("chunks"),
     )
-    # Of two members, one was the leader and has met the other.
-    mixed = members.groupBy("bucket", "class").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "class")).alias("most"), F.sum("count").alias("size")
-    ).where("size > 2 AND size > most.count").select(
-        "bucket", F.col("most.class").alias("largest"), F.ceil(F.col("size") / BLOCK_MEMBERS).alias("blocks"),
-        F.ceil((F.col("size") - F.col("most.count")) / BLOCK_MEMBERS).alias("chunks"),
-    )
-    members = members.join(mixed, "bucket").checkpoint()
+    members = members.join(mixed, "bucket").where("id <> leader").checkpoint()
 
     def dealt(rows: DataFrame, one: str, every: str, other: bool) -> DataFrame:
         return rows.select(
@@ -181,24 +190,33 @@ def _joining_links(cell: pa.Table, words: int, similarity: float) -> pa.Table:
 
 
 def _links(texts: DataFrame, sketches: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Links (id, leader) between near duplicates among ``sketches`` (id, bands)."""
+    """Links (id, leader) between near duplicates among ``sketches`` (id, size, bands)."""
     bands = sketches.select("id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").count().where("count > 1").select("band")
     # The document that meets others most often comes closest to being what the others were copied from.
-    ranks = bands.join(shared, "band").groupBy("id").agg((-F.count("*")).alias("rank"))
-    candidates = sketches.join(ranks, "id").select("id", "bands", F.col("rank").cast("long").alias("rank")).checkpoint()
+    ranks = bands.join(shared, "band").groupBy("id").agg((-F.count("*")).alias("rank"), F.collect_list("band").alias("shared"))
+    # A band that no other document has leads nowhere and becomes NULL.
+    candidates = sketches.join(ranks, "id").select(
+        "id", "size", F.expr("transform(bands, b -> if(array_contains(shared, b), b, NULL))").alias("bands"),
+        F.col("rank").alias("first_rank"), "rank",
+    ).checkpoint()
     # Every comparison below reads these texts, which are few beside all documents.
     texts = texts.join(stored(candidates.select("id"), "candidates"), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
     schema = f"{_type(texts, 'id')}, {_type(texts, 'id', 'leader')}, similarity double"
     found = texts.select("id", F.col("id").alias("leader")).limit(0)
     for width in WIDTHS:
         # Neighbouring bands taken together, the first ones again after the last.
-        keys = F.expr(f"transform(bands, (b, k) -> xxhash64(k, slice(concat(bands, bands), k + 1, {width})))")
-        members = candidates.select("id", "rank", F.explode(keys).alias("bucket"))
-        leaders = members.groupBy("bucket").agg(F.min(F.struct("rank", "id")).alias("first"), F.count("*").alias("size"))
+        runs = F.expr(f"transform(bands, (b, k) -> struct(k, slice(concat(bands, bands), k + 1, {width}) AS run))")
+        members = candidates.select("id", "size", "rank", F.explode(runs).alias("of")).where("NOT exists(of.run, b -> b IS NULL)").select(
+            "id", "size", "rank", F.xxhash64("of.k", "of.run").alias("bucket")
+        )
+        leaders = members.groupBy("bucket").agg(F.min(F.struct("rank", "id", "size")).alias("first"), F.count("*").alias("members"))
+        # Sets of too different a size cannot be similar.
         pairs = members.join(
-            leaders.where("size > 1").select("bucket", F.col("first.id").alias("leader")), "bucket"
-        ).where("id <> leader").select("id", "leader").distinct()
+            leaders.where("members > 1").select("bucket", F.col("first.id").alias("leader"), F.col("first.size").alias("other")), "bucket"
+        ).where((F.col("id") != F.col("leader")) & (F.least("size", "other") / F.greatest("size", "other") >= similarity)).select(
+            "id", "leader"
+        ).distinct()
         pairs = (_apart(pairs, found) if width > WIDTHS[0] else pairs).checkpoint()
         links = (
             pairs.join(texts, "id")
@@ -213,7 +231,7 @@ def _links(texts: DataFrame, sketches: DataFrame, words: int, similarity: float)
         # Those still apart from a leader lead the next buckets, where they meet the documents most like them.
         apart = _apart(pairs, found).select("id").distinct().withColumn("apart", F.lit(True))
         candidates = candidates.join(apart, "id", "left").select(
-            "id", "bands", F.when(F.col("apart"), F.xxhash64("id") % 1000 - 10**6).otherwise(F.abs("rank")).alias("rank")
+            "id", "size", "bands", "first_rank", F.when(F.col("apart"), F.xxhash64("id") % 1000 - 10**6).otherwise(F.abs("rank")).alias("rank")
         )
     joining = _cells(candidates, found).join(texts, "id").groupBy("bucket", "block", "chunk").applyInArrow(
         lambda cell: _joining_links(cell, words, similarity), found.schema
@@ -237,11 +255,11 @@ def _text_classes(source: DataFrame, words: int, similarity: float) -> tuple[Dat
     shared_dir(source.sparkSession)
     sketches = (
         source.select("id", _text_key("text").alias("text_key"), "text")
-        .mapInArrow(lambda batches: _band_keys(batches, words), f"{_type(source, 'id')}, text_key binary, bands array<bigint>")
+        .mapInArrow(lambda batches: _band_keys(batches, words), f"{_type(source, 'id')}, text_key binary, size int, bands array<bigint>")
         .checkpoint()
     )
     first = sketches.groupBy("text_key").agg(F.min("id").alias("first_id")).checkpoint()
-    distinct = sketches.select(F.col("text_key").alias("id"), "bands").dropDuplicates(["id"])
+    distinct = sketches.select(F.col("text_key").alias("id"), "size", "bands").dropDuplicates(["id"])
     links = _links(source.select(_text_key("text").alias("id"), "text"), distinct, words, similarity)
     counted = links.select(F.explode(F.array("id", "leader")).alias("text_key")).groupBy("text_key").agg(F.count("*").alias("links"))
     linked = connected_components(links, "id", "leader").withColumnRenamed("vertex", "text_key").join(counted, "text_key").join(
