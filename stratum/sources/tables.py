@@ -174,16 +174,17 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> Writ
 
 
 def overwrite_partitions(
-    df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = DEFAULT_FORMAT, observe: bool = True
+    df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = DEFAULT_FORMAT, observe: bool = True, balance: bool = True
 ) -> WriteResult:
     """Rewrites only the partitions present in ``df``; every other partition keeps its files.
 
     ``observe=False`` skips the row count (rows_written is then -1), as inside a micro-batch.
+    ``balance=False`` writes the rows as they are dealt to tasks, a file for each task and partition.
     """
 
     def write(d: DataFrame) -> None:
         (
-            _balanced(d, partition_by)
+            (_balanced(d, partition_by) if balance else d)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .format(fmt)
