@@ -220,10 +220,15 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
         yield ids, texts
 
 
-def without_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; documents without an id are kept."""
-    leaked = benchmark_leaks(docs, benchmark, id_column=id_column).select(id_column).distinct()
-    return docs.join(leaked, id_column, "left_anti").select(*docs.columns)
+def without_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item.
+
+    Each row is judged by its own text, so rows without an id are too, and a clean row stays whatever other rows have its id.
+    """
+    key = F.unhex(F.md5(F.coalesce(F.col(text_column), F.lit("")).cast("binary")))
+    texts = docs.select(key.alias("leaked_text"), F.col(text_column).alias("text"))
+    leaked = benchmark_leaks(texts, benchmark, id_column="leaked_text").select("leaked_text").distinct()
+    return docs.join(leaked, key == leaked["leaked_text"], "left_anti")
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

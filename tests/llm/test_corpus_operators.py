@@ -103,6 +103,14 @@ def test_leaks_are_found_in_any_order(spark, texts):
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_rows_go_by_their_own_text(spark, texts):
+    item = sentence(900, 40)
+    rows = [(1, item, "a"), (1, texts[0], "b"), (None, item, "c"), (None, texts[1], "d"), (2, None, "e"), (2, item, "f"), (3, texts[0], "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, leaked_text string")
+    kept = decontamination.without_benchmark_leaks(docs, spark.createDataFrame([(7, item)], "item_id int, text string"))
+    assert kept.columns == docs.columns and sorted(r["leaked_text"] for r in kept.collect()) == ["b", "d", "e", "g"]
+
+
 def leaks_of(items, text):
     (_, hashes, bounds), = word_hashes(pa.array([text]), LETTERS_ONLY)
     return {(int(item), int(words)) for _, item, words in decontamination._Items(items, 5).leaks(hashes, bounds)}
