@@ -32,6 +32,8 @@ BAND_REGISTERS = 5
 WIDTHS = (1, 2, 3)
 #: Members of a bucket that are compared with as many others at a time.
 BLOCK_MEMBERS = 500
+#: Bits of the broadcast filter that keeps texts without a possible partner out of the shuffles: 8 MB, whatever the input's size.
+FILTER_BITS = 1 << 26
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64((1 << 48) - 1)
 
@@ -189,6 +191,17 @@ def _joining_links(cell: pa.Table, words: int, similarity: float) -> pa.Table:
     return pa.table({"id": ids.take(pa.array(left[first])), "leader": ids.take(pa.array(right[first]))})
 
 
+def _perhaps_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose id is not in ``wanted``; all others stay, and nothing is shuffled."""
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bits = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    marked = texts.withColumns({"part": F.bitmap_bucket_number(place), "bit": F.bitmap_bit_position(place)})
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 + 1 AS int), 1)")), 16, 10).cast("int")
+    return marked.join(F.broadcast(bits), "part").where(F.getbit(byte, F.expr("cast(bit % 8 AS int)")) == 1).select(*texts.columns)
+
+
 def _links(texts: DataFrame, sketches: DataFrame, words: int, similarity: float) -> DataFrame:
     """Links (id, leader) between near duplicates among ``sketches`` (id, size, bands)."""
     bands = sketches.select("id", F.explode("bands").alias("band"))
@@ -201,7 +214,9 @@ def _links(texts: DataFrame, sketches: DataFrame, words: int, similarity: float)
         F.col("rank").alias("first_rank"), "rank",
     ).checkpoint()
     # Every comparison below reads these texts, which are few beside all documents.
-    texts = texts.join(stored(candidates.select("id"), "candidates"), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    wanted = stored(candidates.select("id"), "candidates")
+    # Spark would move a semi join below the filter's join, and shuffle all texts for it.
+    texts = _perhaps_among(texts, wanted).join(wanted, "id").dropDuplicates(["id"]).checkpoint()
     schema = f"{_type(texts, 'id')}, {_type(texts, 'id', 'leader')}, similarity double"
     found = texts.select("id", F.col("id").alias("leader")).limit(0)
     for width in WIDTHS:
