@@ -26,12 +26,16 @@ def whole_row(df: DataFrame) -> F.Column:
 
 
 def duplicate_quotes(raw: DataFrame) -> DataFrame:
-    """Coin-date pairs with several raw rows, and how far the copies differ."""
+    """Coin-date pairs with several raw rows, and how far the copies differ.
+
+    Equal rows become one first, so whole rows are shuffled once and only their narrow fields are counted apart.
+    """
     return (
-        raw.groupBy("id", "ingestion_date")
+        raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("id", "ingestion_date")
         .agg(
-            F.count(F.lit(1)).alias("raw_rows"),
-            F.count_distinct(whole_row(raw)).alias("distinct_rows"),
+            F.sum("_copies").alias("raw_rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
             F.count_distinct("ingestion_ts").alias("distinct_loads"),
             F.count_distinct("current_price").alias("distinct_prices"),
         )

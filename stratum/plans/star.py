@@ -114,14 +114,15 @@ def as_of_dim_coin(silver: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def merge_dim_coin_rows(existing: DataFrame, new_silver: DataFrame) -> DataFrame:
-    """Upserts the coin dimension: a coin's newest new row replaces its row unless that is newer.
+    """Upserts the coin dimension: a coin's newest new row replaces its row unless that is newer; of equal dates the new row wins.
 
     ``existing`` carries ``ingestion_date`` (the date of the row it came from).  Both sides are
     reduced to one row per coin and the newer one wins, which equals a rebuild over all history.
     """
-    incoming = build_dim_coin(new_silver, keep_date=True)
-    both = existing.select(*DIM_COIN_COLUMNS, "ingestion_date").unionByName(incoming)
-    return latest_per_key(both, ["coin_id"], ["ingestion_date"], DIM_COIN_COLUMNS + ["ingestion_date"])
+    columns = DIM_COIN_COLUMNS + ["ingestion_date"]
+    incoming = build_dim_coin(new_silver, keep_date=True).withColumn("incoming", F.lit(True))
+    both = existing.select(*columns, F.lit(False).alias("incoming")).unionByName(incoming)
+    return latest_per_key(both, ["coin_id"], ["ingestion_date", "incoming"], columns)
 
 
 def orphan_facts(fact: DataFrame, dim_coin: DataFrame, dim_date: DataFrame) -> DataFrame:

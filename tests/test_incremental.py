@@ -11,6 +11,7 @@ from stratum.plans.silver import clean_quotes, load_silver, reload_silver_dates
 from stratum.plans.star import load_gold, read_star
 from stratum.sources.tables import read_table
 from tests.frames import compare
+from tests.rows import quote, raw_frame
 
 
 def _raw(spark, folder):
@@ -100,6 +101,15 @@ def test_merged_coin_dimension_equals_a_rebuild(spark, sf0001):
     assert not compare(merged.toPandas(), rebuilt.toPandas())
 
 
+def test_a_new_dimension_row_wins_over_a_stored_one_of_its_date(spark):
+    from stratum.plans.star import build_dim_coin, merge_dim_coin_rows
+
+    rows = lambda name, *coins: clean_quotes(raw_frame(spark, [quote(day, 1, c, name, 1, 2, 100, 5) for c, day in coins]))
+    stored = build_dim_coin(rows("Zeta", ("a", "2025-01-02"), ("b", "2025-01-03"), ("c", "2025-01-01")), keep_date=True)
+    merged = merge_dim_coin_rows(stored, rows("Alpha", ("a", "2025-01-02"), ("b", "2025-01-02"), ("d", "2025-01-02")))
+    assert {r["coin_id"]: r["name"] for r in merged.collect()} == {"a": "Alpha", "b": "Zeta", "c": "Zeta", "d": "Alpha"}
+
+
 def test_as_of_after_the_last_date_equals_the_dimension(spark, sf0001):
     from stratum.plans.star import as_of_dim_coin, build_dim_coin
 
