@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from stratum.operators.incremental import batch_values
 from stratum.session import ensure_utc, new_run_dir, stored
-from stratum.sources.tables import empty_partitions, overwrite_partitions, read_table
+from stratum.sources.tables import empty_partitions, landed_files, overwrite_partitions, read_table
 from stratum.streaming.partitions import upsert_partitions
 from stratum.streaming.quotes import quote_stream, run_available
 
@@ -76,7 +76,8 @@ def alert_batch_writer(prices_path: str, alerts_path: str, staged: str, percent:
     return write
 
 
-def stream_alerts(spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def stream_alerts(spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet",
+                  files_per_batch: int | None = 1) -> DataFrame:
     """Streams raw files into alerts at ``root``/price_alerts and returns those that stand after the last file."""
     checkpoint = f"{root}/_checkpoints/price_alerts"
     writer = alert_batch_writer(f"{root}/prices_by_day", f"{root}/price_alerts", f"{checkpoint}/staged")
@@ -88,4 +89,5 @@ def stream_alerts(spark: SparkSession, folder: str, root: str, file_glob: str =
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on moves of 5 percent within 24 hours, from streamed raw quotes."""
     ensure_utc(spark)
-    return stream_alerts(spark, data_dir, new_run_dir(spark, "stream-alerts"), "raw_quotes.parquet")
+    folder, files = landed_files(spark, data_dir, "raw_quotes")
+    return stream_alerts(spark, folder, new_run_dir(spark, "stream-alerts"), files, files_per_batch=None)

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from stratum.market_schema import RAW_COLUMNS
 from stratum.sources import payloads as pl
-from stratum.sources.tables import overwrite_partitions, read_table
+from stratum.sources.tables import landed_files, overwrite_partitions, read_table
+from stratum.streaming.files import file_stream
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()),
@@ -31,14 +32,9 @@ PAYLOAD_SCHEMA = T.StructType([
 ])
 
 
-def payload_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1):
-    """Payload files under ``folder`` as a stream."""
-    return (
-        spark.readStream.schema(PAYLOAD_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def payload_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = 1):
+    """Payload files under ``folder`` as a stream; ``files_per_batch=None`` takes all that are there at once."""
+    return file_stream(spark, folder, PAYLOAD_SCHEMA, file_glob, files_per_batch)
 
 
 def _state(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -96,7 +92,7 @@ def payload_batch_writer(root: str):
 
 
 def stream_payloads(spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet",
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int | None = 1) -> DataFrame:
     """Loads every payload file available now and returns the raw rows written so far."""
     query = (
         payload_stream(spark, folder, file_glob, files_per_batch)
@@ -115,8 +111,12 @@ def stream_payloads(spark: SparkSession, folder: str, root: str, file_glob: str
 
 
 def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows from streaming the landed payload file."""
+    """Raw rows from streaming the landed payload table.
+
+    Its files are one micro-batch, because payloads count in the order of ``landed_at``, whatever file they are in.
+    """
     from stratum.session import ensure_utc, new_run_dir
 
     ensure_utc(spark)
-    return stream_payloads(spark, data_dir, new_run_dir(spark, "stream-payloads"), "market_payloads.parquet")
+    folder, files = landed_files(spark, data_dir, "market_payloads")
+    return stream_payloads(spark, folder, new_run_dir(spark, "stream-payloads"), files, files_per_batch=None)

@@ -21,7 +21,8 @@ from stratum.market_schema import RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS, SILVE
 from stratum.operators.dedup import latest_per_key
 from stratum.operators.incremental import batch_values
 from stratum.plans.silver import KEY, enrich, surviving_quotes
-from stratum.sources.tables import overwrite_partitions, read_table
+from stratum.sources.tables import landed_files, overwrite_partitions, read_table
+from stratum.streaming.files import file_stream
 from stratum.streaming.partitions import on_dates, upsert_partitions
 
 #: Raw quotes with the day of their bars.
@@ -29,14 +30,13 @@ QUOTES_BY_DAY = T.StructType([*RAW_SCHEMA.fields, T.StructField("bar_date", T.Da
 
 
 def quote_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                 files_per_batch: int = 1) -> DataFrame:
-    """Raw quote files under ``folder`` as a stream, a few files per micro-batch, in file order."""
-    return (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+                 files_per_batch: int | None = 1) -> DataFrame:
+    """Raw quote files under ``folder`` as a stream, a few files per micro-batch, in file order.
+
+    Each micro-batch rewrites the days it touches.  Where every file holds quotes of most days, as the files of a table that is
+    not kept by day do, ``files_per_batch=None`` takes all files that are there at once, and writes each day once.
+    """
+    return file_stream(spark, folder, RAW_SCHEMA, file_glob, files_per_batch)
 
 
 def _merge_winners(combined: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def run_available(stream: DataFrame, writer, checkpoint: str) -> None:
 
 
 def stream_silver(spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet",
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int | None = 1) -> DataFrame:
     """Streams raw files into the cleaned table at ``root``/silver and returns the stored table."""
     silver_path, checkpoint = f"{root}/silver", f"{root}/_checkpoints/silver"
     run_available(quote_stream(spark, folder, file_glob, files_per_batch),
@@ -104,7 +104,7 @@ def stream_silver(spark: SparkSession, folder: str, root: str, file_glob: str =
 
 
 def stream_daily_cap(spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet",
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int | None = 1) -> DataFrame:
     """Streams raw files into per-date totals at ``root``/daily_cap and returns them."""
     checkpoint = f"{root}/_checkpoints/daily_cap"
     writer = daily_cap_batch_writer(f"{root}/silver", f"{root}/daily_cap", f"{checkpoint}/staged")
@@ -142,7 +142,7 @@ def bars_batch_writer(quotes_path: str, bars_path: str, staged: str):
 
 
 def stream_hourly_bars(spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet",
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = 1) -> DataFrame:
     """Streams raw files into hourly bars at ``root``/hourly_bars and returns them."""
     checkpoint = f"{root}/_checkpoints/hourly_bars"
     writer = bars_batch_writer(f"{root}/quotes_by_day", f"{root}/hourly_bars", f"{checkpoint}/staged")
@@ -151,7 +151,7 @@ def stream_hourly_bars(spark: SparkSession, folder: str, root: str, file_glob: s
     return stored.select("id", "hour_start", "open", "high", "low", "close", "quotes")
 
 
-# Entries: each takes a session and the folder of landed tables, and streams its raw quote file.
+# Entries: each takes a session and the folder of landed tables, and streams the files of its raw quote table.
 
 
 def stream_refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,8 @@ def stream_refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     from stratum.session import ensure_utc, new_run_dir
 
     ensure_utc(spark)
-    out = stream_silver(spark, data_dir, new_run_dir(spark, "stream-silver"), "raw_quotes.parquet")
+    folder, files = landed_files(spark, data_dir, "raw_quotes")
+    out = stream_silver(spark, folder, new_run_dir(spark, "stream-silver"), files, files_per_batch=None)
     return out.select(
         "id", "ingestion_date", "ingestion_ts", "current_price", "market_cap", "price_vs_ath_pct",
         "volume_to_market_cap_ratio", "market_dominance_pct", "market_cap_category",
