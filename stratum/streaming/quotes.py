@@ -172,7 +172,8 @@ def stream_daily_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     from stratum.session import ensure_utc, new_run_dir
 
     ensure_utc(spark)
-    return stream_daily_cap(spark, data_dir, new_run_dir(spark, "stream-cap"), "raw_quotes.parquet")
+    folder, files = landed_files(spark, data_dir, "raw_quotes")
+    return stream_daily_cap(spark, folder, new_run_dir(spark, "stream-cap"), files, files_per_batch=None)
 
 
 def stream_hourly_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
