@@ -181,4 +181,5 @@ def stream_hourly_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from stratum.session import ensure_utc, new_run_dir
 
     ensure_utc(spark)
-    return stream_hourly_bars(spark, data_dir, new_run_dir(spark, "stream-bars"), "raw_quotes.parquet")
+    folder, files = landed_files(spark, data_dir, "raw_quotes")
+    return stream_hourly_bars(spark, folder, new_run_dir(spark, "stream-bars"), files, files_per_batch=None)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratum.plans.silver import clean_quotes
 from stratum.streaming.alerts import stream_price_alerts
 from stratum.streaming.payloads import stream_ingest_payloads
-from stratum.streaming.quotes import stream_daily_market_cap, stream_refresh_silver
+from stratum.streaming.quotes import stream_daily_market_cap, stream_hourly_bars_job, stream_refresh_silver
 from tests.frames import compare
 from tests.rows import quote, raw_frame
 
@@ -33,6 +33,11 @@ def test_daily_totals_from_a_folder_of_quotes(spark, quotes, scratch):
     assert got == {day: (2, 2 * (1000 * day + 9)) for day in (1, 2, 3)}
 
 
+def test_hourly_bars_from_a_folder_of_quotes(spark, quotes, scratch):
+    got = {(r["id"], r["hour_start"].day, r["close"], r["quotes"]) for r in stream_hourly_bars_job(spark, scratch).collect()}
+    assert got == {(coin, day, 10.0 * day + hour, 1) for coin in ("a", "b") for day in (1, 2, 3) for hour in (3, 4, 9)}
+
+
 def test_alerts_from_a_folder_of_quotes(spark, quotes, scratch):
     got = {(r["id"], r["price"], r["previous_price"]) for r in stream_price_alerts(spark, scratch).collect()}
     assert ("a", 23.0, 19.0) in got and ("b", 39.0, 34.0) in got
