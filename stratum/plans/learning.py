@@ -31,9 +31,9 @@ def coin_groups(silver: DataFrame, min_rows: int = 60, min_common: int = 30, min
     changes = silver.where(F.col("price_change_percentage_24h").isNotNull()).select(
         "id", "ingestion_date", "price_change_percentage_24h"
     )
-    eligible = changes.groupBy("id").count().where(F.col("count") >= min_rows).select("id")
-    series = changes.join(eligible, "id", "left_semi")
-    links = correlated_pairs(series, "id", "ingestion_date", "price_change_percentage_24h", min_common, min_corr)
+    series = changes.withColumn("rows", F.count("*").over(Window.partitionBy("id"))).where(F.col("rows") >= min_rows)
+    links = correlated_pairs(series, "id", "ingestion_date", "price_change_percentage_24h", min_common, min_corr,
+                             block_size=8192, connecting=True)
     comp = connected_components(links, "id_a", "id_b")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "component").select(
