@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stratum.llm.words import mix, shingle_hashes, word_hashes
 from stratum.operators.components import connected_components
-from stratum.session import shared_dir, stored
+from stratum.session import brief_shuffles, shared_dir, stored
 
 BANDS = 25
 BAND_REGISTERS = 5
@@ -305,7 +305,8 @@ def near_duplicate_classes(
     Other columns are not read.
     """
     source = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    rows, classes = _text_classes(source.where("id IS NOT NULL"), words, similarity)
+    with brief_shuffles(docs.sparkSession):
+        rows, classes = _text_classes(source.where("id IS NOT NULL"), words, similarity)
     return rows.join(classes, "text_key").groupBy("id").agg(
         F.min(F.struct("first_id", "text_key", "class_id", "links")).alias("of")
     ).select(F.col("id").alias(id_column), "of.class_id", "of.links")
@@ -318,7 +319,8 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
     class has one.
     """
     source = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    classes = _text_classes(source, 5, 0.8)[1].where("class_key = text_key")
+    with brief_shuffles(docs.sparkSession):
+        classes = _text_classes(source, 5, 0.8)[1].where("class_key = text_key")
     # Text and id in one value, so that copies of a text with different ids do not meet in one task.
     row = lambda text_key, id_name: F.concat_ws("/", F.hex(text_key), F.col(id_name).cast("string")).alias("_row")
     kept = classes.select(row(F.col("text_key"), "first_id"))

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
@@ -91,6 +92,25 @@ def test_rows_with_missing_or_shared_ids_stay_unless_they_are_copies(spark):
     assert found == Counter([(1, a), (1, b), (None, c), (3, d), (3, e)])
 
 
+def shuffle_files(spark) -> set[str]:
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return set(re.findall(r"shuffle_\w+", manager.getAllFiles().mkString(" ")))
+
+
+@pytest.mark.parametrize("find", [near_duplicates.near_duplicate_classes, near_duplicates.without_near_duplicates])
+def test_near_duplicate_search_leaves_no_shuffle_files(spark, texts, find):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    docs, before, setting = documents(spark, texts), shuffle_files(spark), spark.conf.get(name, None)
+    found = find(docs)
+    end = time.monotonic() + 10
+    # Spark removes the files in the background.
+    while shuffle_files(spark) - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
+    assert spark.conf.get(name, None) == setting
+    assert found.count() == found.count() > 0
+
+
 def test_leaks_are_found_in_any_order(spark, texts):
     item = sentence(900, 40)
     words = item.split()
